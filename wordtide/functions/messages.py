@@ -25,9 +25,14 @@ _KINDS = {"string": ["STRING"], "bigint": _INTEGER_KINDS, "boolean": ["BOOLEAN"]
 REJECT_REASONS = ["not_utf8", "not_json", "not_object", "wrong_type"]
 
 
+# Parsing ``[value, SENTINEL]`` instead of ``value`` exposes trailing content,
+# which JSON readers otherwise ignore: it breaks the array or adds elements.
+_SENTINEL = "~wordtide:end-of-value:7f3a9c~"
+
+
 def _field_kind_ok(v: Column, name: str) -> Column:
     spark_type = POST[name].dataType.simpleString()
-    kind = F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+    kind = F.schema_of_variant(F.variant_get(v, f"$[0].{name}", "variant"))
     if spark_type == "double":
         ok = kind.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     else:
@@ -37,9 +42,17 @@ def _field_kind_ok(v: Column, name: str) -> Column:
 
 
 def parse_value(value: Column) -> Column:
-    """The message value as a VARIANT; null when not UTF-8 or not JSON."""
+    """The message value as a one-element VARIANT array ``[value]``.
+
+    Null when the bytes are not UTF-8, not JSON, or followed by anything
+    but whitespace.
+    """
     text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _SENTINEL + '"]')))
+    whole = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)) & F.variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
+    return F.when(F.is_valid_utf8(text) & whole, wrapped)
 
 
 def reject_reason(value: Column, parsed: Column) -> Column:
@@ -60,7 +73,7 @@ def reject_reason(value: Column, parsed: Column) -> Column:
 def post_fields(parsed: Column) -> list[Column]:
     """The ten typed post fields read from a parsed value."""
     return [
-        F.try_variant_get(parsed, f"$.{f.name}", f.dataType.simpleString()).alias(f.name)
+        F.try_variant_get(parsed, f"$[0].{f.name}", f.dataType.simpleString()).alias(f.name)
         for f in POST.fields
     ]
 
