@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.messages import parse_value, post_fields, reject_reason
 from wordtide.functions.text import cleaned_words
 from wordtide.operators import keywords as kw
+from wordtide.operators.messages import classify
 from wordtide.sources.topic import TopicConfig, subscribe
 
 
 def _accepted_words(stream: DataFrame, stop_lists: DataFrame, topic: str, *keep: str) -> DataFrame:
     msgs = stream.where(F.col("topic") == topic)
-    parsed = msgs.select(*keep, "value", parse_value(F.col("value")).alias("_v"))
-    dec = parsed.select(*keep, reject_reason(F.col("value"), F.col("_v")).alias("reason"), *post_fields(F.col("_v")))
+    dec = classify(msgs, keep=keep)
     words = dec.where(F.col("reason").isNull()).select(*keep, F.explode(cleaned_words("title", "text_content")).alias("word"))
     stop = kw.stop_words(stop_lists).withColumnRenamed("word", "_stop")
     return words.join(F.broadcast(stop), words["word"] == stop["_stop"], "left_anti")
