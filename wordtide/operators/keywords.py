@@ -101,3 +101,22 @@ def number_in_order(df: DataFrame, *order) -> DataFrame:
         .withColumn("line_no", (F.col("_offset") + within + 1).cast("int"))
         .drop("_pid", "_mid", "_offset")
     )
+
+
+def stop_word_array(stop_lists: DataFrame, max_entries: int = 100_000):
+    """The distinct stop entries as a literal array column, for in-row filtering.
+
+    Collected only after checking the entry count against ``max_entries``;
+    larger configurations must use ``drop_stop_words`` (a join) instead.
+    """
+    stop = stop_words(stop_lists)
+    n = stop.count()
+    if n > max_entries:
+        raise ValueError(f"{n} stop entries exceed the in-row limit of {max_entries}; use drop_stop_words")
+    words = [r["word"] for r in stop.collect()]
+    return F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
+
+
+def without_stop_words(words, stop_array):
+    """Array ``words`` with stop entries removed, order kept."""
+    return F.filter(words, lambda x: ~F.array_contains(stop_array, x))
