@@ -24,7 +24,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
-    """Read a table, selecting ``columns`` right away so the scan prunes the rest."""
+    """Read a table, selecting ``columns`` right away so the scan prunes the rest.
+
+    Narrow scans of text tables are spread over all cores (see ``spread``);
+    the round-robin step sits above the scan, so filters applied later are
+    still pushed into the Parquet reader.
+    """
     df = spark.read.parquet(table_path(tables_dir, name))
     df = df.select(*columns) if columns else df
     return spread(df) if name in TEXT_TABLES else df
