@@ -23,9 +23,12 @@ def test_report_lines_in_rank_order_and_replaced(spark, scratch):
     ).repartition(3)
     folder = os.path.join(scratch, "report")
     jobs.write_report(counts, folder)
-    assert read_lines(folder) == ["c,10\n", "a,3\n", "b,3\n", "e,2\n", "d,1\n"]
+    first = jobs.current_report(spark, folder)
+    assert read_lines(first) == ["c,10\n", "a,3\n", "b,3\n", "e,2\n", "d,1\n"]
     jobs.write_report(counts.where(F.col("word") == "d"), folder)
-    assert read_lines(folder) == ["d,1\n"]
+    assert jobs.current_report(spark, folder) != first
+    assert read_lines(jobs.current_report(spark, folder)) == ["d,1\n"]
+    assert [r["value"] for r in jobs.read_report(spark, folder).collect()] == ["d,1"]
 
 
 def test_snapshot_header_and_exact_values(spark, scratch):
@@ -34,8 +37,10 @@ def test_snapshot_header_and_exact_values(spark, scratch):
     cols = ["title", "score", "num_comments", "created_utc", "upvote_ratio", "award_count",
             "number_of_upvotes", "number_of_downvotes", "text_content", "is_video"]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
-    folder = os.path.join(scratch, "landing", "2026-01-01_00-00-00.csv")
-    snap_io.write_snapshot(df, folder)
+    landing = os.path.join(scratch, "landing")
+    folder = snap_io.write_snapshot(df, landing, name="2026-01-01_00-00-00.csv")
+    assert folder.endswith("2026-01-01_00-00-00.csv")
+    assert snap_io.current_snapshot(spark, landing) == folder
     files = glob.glob(os.path.join(folder, "part-*.csv"))
     assert len(files) == 1
     with open(files[0], encoding="utf-8") as fh:
@@ -46,7 +51,6 @@ def test_snapshot_header_and_exact_values(spark, scratch):
 
 def test_empty_snapshot_has_header(spark, scratch):
     cols = "title string, score string, num_comments string, created_utc string, upvote_ratio string, award_count string, number_of_upvotes string, number_of_downvotes string, text_content string, is_video string"
-    folder = os.path.join(scratch, "empty.csv")
-    snap_io.write_snapshot(spark.createDataFrame([], cols), folder)
+    folder = snap_io.write_snapshot(spark.createDataFrame([], cols), os.path.join(scratch, "empty"))
     lines = read_lines(folder) or [l for f in glob.glob(os.path.join(folder, "*.csv")) for l in open(f)]
     assert lines and lines[0].startswith("title,score,")

@@ -6,24 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.posts import latest_posts
+from wordtide.sources import versions
 
+BUCKET_MARKERS = "_buckets"
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+
+def _bucket_paths(spark: SparkSession, state_dir: str) -> dict[int, str]:
+    """Newest version folder of every bucket."""
+    out: dict[int, str] = {}
+    for name in versions._names(spark, f"{state_dir}/{BUCKET_MARKERS}"):
+        bucket, _, version = name.partition("-")
+        out[int(bucket)] = f"{state_dir}/version={version}/bucket={int(bucket)}"
+    return out
 
 
 def merge_latest(spark: SparkSession, state_dir: str, batch: DataFrame, buckets: int = 64) -> None:
     """Upsert ``batch`` (submission rows) into the state table at ``state_dir``.
 
-    The table is partitioned by ``bucket`` = hash(post_id) mod ``buckets``.
-    Only buckets the batch touches are read, merged (latest fetch per post
-    wins; an older fetch changes nothing; reapplying a batch changes
-    nothing) and rewritten with dynamic partition overwrite. The merged
-    rows are checkpointed first so the rewrite never reads the files it
-    replaces.
+    Posts are spread over ``buckets`` by hash of ``post_id``. Only buckets the
+    batch touches are read, merged (latest fetch per post wins; an older
+    fetch changes nothing; reapplying a batch changes nothing) and written as
+    a new version of those buckets; a marker per bucket then makes the new
+    version current. Untouched buckets are neither read nor rewritten, and
+    no file is overwritten or deleted.
     """
     cols = [c for c in batch.columns if c != "post_id"]
     keyed = batch.withColumn("bucket", F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int"))
@@ -31,18 +36,19 @@ def merge_latest(spark: SparkSession, state_dir: str, batch: DataFrame, buckets:
     if not touched:
         return
     incoming = keyed.drop("bucket")
-    if _exists(spark, state_dir):
-        old = spark.read.parquet(state_dir).where(F.col("bucket").isin(touched)).drop("bucket")
-        incoming = old.select(*batch.columns).unionByName(incoming)
+    current = _bucket_paths(spark, state_dir)
+    old_paths = [current[b] for b in touched if b in current]
+    if old_paths:
+        old = spark.read.option("basePath", state_dir).parquet(*old_paths).select(*batch.columns)
+        incoming = old.unionByName(incoming)
     merged = latest_posts(incoming, *cols).select(*batch.columns)
-    merged = merged.withColumn("bucket", F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int")).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(state_dir)
-    )
+    merged = merged.withColumn("bucket", F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int"))
+    version = versions.new_name()
+    merged.write.mode("errorifexists").partitionBy("bucket").parquet(f"{state_dir}/version={version}")
+    for b in sorted(touched):
+        versions.create_marker(spark, f"{state_dir}/{BUCKET_MARKERS}/{b:05d}-{version}", version)
 
 
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(state_dir).drop("bucket")
+    paths = list(_bucket_paths(spark, state_dir).values())
+    return spark.read.option("basePath", state_dir).parquet(*paths).drop("bucket", "version")

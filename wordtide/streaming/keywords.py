@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.text import cleaned_words
 from wordtide.operators import keywords as kw
 from wordtide.operators.messages import classify
+from wordtide.sources import versions
 from wordtide.sources.topic import TopicConfig, subscribe
 
 
@@ -32,14 +33,15 @@ def running_totals(
     Replayed positions are dropped by a streaming deduplication keyed on the
     topic position (kept in the state store), so a replay never counts
     twice, also across restarts. Totals are an aggregation in the state
-    store; each batch rewrites the totals table from that state.
+    store; each batch writes the full totals as its own committed attempt,
+    and ``read_totals`` returns the newest.
     """
     stream = subscribe(spark, topic, max_per_trigger).dropDuplicates(["topic", "partition", "offset"])
     words = _accepted_words(stream, stop_lists, topic.topic)
     totals = words.groupBy("word").agg(F.count("*").alias("count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        versions.write_attempt(batch, out_dir, batch_id)
 
     q = (
         totals.writeStream.outputMode("complete")
@@ -51,6 +53,11 @@ def running_totals(
     q.awaitTermination()
 
 
+def read_totals(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    rows = versions.read_committed(spark, out_dir, latest_only=True)
+    return None if rows is None else rows.drop("batch_id")
+
+
 def windowed_counts(
     spark: SparkSession,
     topic: TopicConfig,
