@@ -17,10 +17,13 @@ def drain(spark: SparkSession, topic: TopicConfig, out_dir: str, checkpoint: str
 
     The first run starts at the earliest position; later runs resume after
     the last committed batch. Empty batches write nothing. Returns the number
-    of rows read in this run.
+    of topic records read in this run.
     """
 
+    seen = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        seen.append(batch.count())
         rows = batch.where(F.col("topic") == topic.topic).select("partition", "offset", "arrival_ts", "value")
         if rows.isEmpty():
             return
@@ -34,7 +37,7 @@ def drain(spark: SparkSession, topic: TopicConfig, out_dir: str, checkpoint: str
         .start()
     )
     q.awaitTermination()
-    return sum(p["numInputRows"] for p in q.recentProgress)
+    return sum(seen)
 
 
 def drained(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -66,7 +69,10 @@ def land_stream(
     """
     from wordtide.plans.jobs import land_messages
 
+    seen = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        seen.append(batch.count())
         _, landed = land_messages(spark, batch, landing_dir, f"{quarantine_dir}/batch_id={batch_id}", clock(), topic.topic)
         archive_io.write_batch(spark, landed, landed_dir, batch_id)
 
@@ -78,8 +84,8 @@ def land_stream(
         .start()
     )
     q.awaitTermination()
-    n = sum(p["numInputRows"] for p in q.recentProgress)
-    if not any(p["numInputRows"] for p in q.recentProgress):
+    n = sum(seen)
+    if not seen:
         empty = spark.createDataFrame([], "topic string, partition int, offset long, arrival_ts timestamp, value binary")
         land_messages(spark, empty, landing_dir, f"{quarantine_dir}/empty", clock(), topic.topic)
     return n
