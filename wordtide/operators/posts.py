@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide.session import bounded_broadcast
+
 SECONDS_PER_DAY = 86400
 
 
@@ -163,7 +165,8 @@ def stratified_sample(posts: DataFrame, fraction: float, seed: int, bins: int =
         .where((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_upto")))
         .select("community_key", F.col("_bin").alias("_cut"), (F.col("_k") - F.col("_before")).alias("_need"))
     )
-    joined = keyed.join(cum, "community_key")
+    # One row per community: broadcast when the community count is within bounds.
+    joined = keyed.join(bounded_broadcast(cum, 1_000_000), "community_key")
     below = joined.where(F.col("_bin") < F.col("_cut"))
     at_cut = joined.where(F.col("_bin") == F.col("_cut"))
     wr = Window.partitionBy("community_key").orderBy("_r", "post_id")

@@ -212,8 +212,12 @@ def keyword_cooccurrence(spark: SparkSession, tables_dir: str, min_posts: int =
     """Pairs of distinct title words used together in at least ``min_posts`` posts."""
     posts = _latest(spark, tables_dir, "title")
     words = kw.explode_words(posts, cleaned_words("title"), "post_id")
-    words = kw.drop_stop_words(words, _stop_lists(spark, tables_dir))
-    sets = words.groupBy("post_id").agg(F.array_sort(F.collect_set("word")).alias("s"))
+    words = kw.drop_stop_words(words, _stop_lists(spark, tables_dir)).distinct()
+    # A pair can be in two titles only if both of its words are: words used by a
+    # single title are dropped before pairing, which is exact and removes most pairs.
+    common = words.groupBy("word").agg(F.count("*").alias("_df")).where(F.col("_df") >= min_posts)
+    words = words.join(common.select("word"), "word", "left_semi")
+    sets = words.groupBy("post_id").agg(F.array_sort(F.collect_list("word")).alias("s"))
     pairs = sets.select(
         F.explode(
             F.flatten(
