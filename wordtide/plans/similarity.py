@@ -37,17 +37,36 @@ def community_similarity(spark: SparkSession, tables_dir: str, k: int = 50, thre
 def near_duplicate_posts(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Post pairs whose body 3-word shingle sets have Jaccard similarity >= threshold.
 
-    Candidates come from MinHash banding (a pair at J = 0.8 is found with
-    probability above 99.8%); every candidate is verified with its exact
-    similarity.
+    Posts with identical shingle sets are first collapsed to one
+    representative (the smallest post id), so a body reposted many times
+    does not flood the hash buckets. Representative candidates come from
+    MinHash banding (a pair at J = 0.8 is found with probability above
+    99.8%) and are verified with their exact similarity; results are then
+    expanded to the member posts, and members of one representative pair
+    with each other at similarity 1.
     """
     posts = _latest(spark, tables_dir, "selftext")
     words = posts.select("post_id", cleaned_words("selftext").alias("w"))
     items = sim.shingle_rows(words, "post_id", "w").persist()
-    sets = items.groupBy("key").agg(F.collect_set("item").alias("s"))
-    cand = sim.minhash_candidates(items)
-    exact = sim.exact_jaccard(cand, sets).where(F.col("jaccard") >= threshold)
-    return exact.select(F.col("key_a").alias("post_a"), F.col("key_b").alias("post_b"), "jaccard")
+    sets = items.groupBy("key").agg(F.array_sort(F.collect_list("item")).alias("s"))
+    reps = sets.groupBy("s").agg(F.min("key").alias("rep"))
+    members = sets.join(reps, "s").select("key", "rep").persist()
+    rep_sets = reps.select(F.col("rep").alias("key"), "s")
+    rep_items = items.join(rep_sets.select("key"), "key", "left_semi")
+    cand = sim.minhash_candidates(rep_items)
+    rep_pairs = sim.exact_jaccard(cand, rep_sets).where(F.col("jaccard") >= threshold)
+    a = members.select(F.col("key").alias("a"), F.col("rep").alias("key_a"))
+    b = members.select(F.col("key").alias("b"), F.col("rep").alias("key_b"))
+    across = rep_pairs.join(a, "key_a").join(b, "key_b").select(
+        F.least("a", "b").alias("post_a"), F.greatest("a", "b").alias("post_b"), "jaccard"
+    )
+    within = (
+        members.select(F.col("key").alias("post_a"), "rep")
+        .join(members.select(F.col("key").alias("post_b"), "rep"), "rep")
+        .where(F.col("post_a") < F.col("post_b"))
+        .select("post_a", "post_b", F.lit(1.0).alias("jaccard"))
+    )
+    return across.unionByName(within)
 
 
 def textrank_keywords(spark: SparkSession, tables_dir: str, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
