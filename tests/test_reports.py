@@ -153,7 +153,10 @@ def test_decode_and_rejects(spark, odd_dir, msgs):
     got_ok = mp.decode_messages(spark, odd_dir).collect()
     got_ok = sorted((r["topic"], r["partition"], r["offset"], r["title"], r["score"], r["text_content"],
                      r["created_utc"], r["is_video"]) for r in got_ok)
-    key = lambda t: tuple((x is None, x) for x in t)
+
+    def key(t):
+        return tuple((x is None, x) for x in t)
+
     assert sorted(got_ok, key=key) == sorted(want_ok, key=key)
 
 

@@ -108,7 +108,10 @@ def test_rank_movers(spark, odd_dir, lat, sw):
         prev = ranks.get(d - dt.timedelta(days=1), {})
         want += [(d, w, k, prev.get(w)) for w, k in r.items() if k <= 20]
     got = rows(kp.rank_movers(spark, odd_dir), "day", "word", "rank", "prev_rank")
-    key = lambda t: tuple((x is None, x) for x in t)
+
+    def key(t):
+        return tuple((x is None, x) for x in t)
+
     assert sorted(got, key=key) == sorted(want, key=key)
 
 

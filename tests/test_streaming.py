@@ -56,7 +56,10 @@ def test_empty_drain_lands_header_only_snapshot(spark, scratch):
     topic = TopicConfig(topic="submissions-json", folder=os.path.join(scratch, "topic"))
     publish(msgs(spark, 0, 2).where(F.lit(False)), topic)
     landing = os.path.join(scratch, "landing")
-    clock = lambda: dt.datetime(2026, 5, 1, 8, 30, 15, tzinfo=dt.timezone.utc)
+
+    def clock():
+        return dt.datetime(2026, 5, 1, 8, 30, 15, tzinfo=dt.timezone.utc)
+
     n = drain_stream.land_stream(spark, topic, landing, os.path.join(scratch, "landed"), os.path.join(scratch, "q"), os.path.join(scratch, "ck"), clock=clock)
     assert n == 0
     snap = versions.current(spark, landing)

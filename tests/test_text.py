@@ -3,7 +3,6 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests import brute
 from wordtide.functions.text import clean_text, cleaned_words, tokens

@@ -31,13 +31,13 @@ def topic_messages(messages: DataFrame, topic: str = POST_TOPIC) -> DataFrame:
 def classify(messages: DataFrame, keep=("topic", "partition", "offset", "arrival_ts")) -> DataFrame:
     """Parse every value once: typed post fields plus ``reason`` (null = accepted).
 
-    The verdict and fields are produced by a one-row generator over the parsed
+    The outcome and fields are produced by a one-row generator over the parsed
     value. Filters on them cannot be pushed below a generator, so a later
     ``reason IS NULL`` filter does not re-inline (and re-run) the JSON parse.
     """
     parsed = messages.select(*keep, "value", parse_value(F.col("value")).alias("_v"))
-    verdict = F.struct(reject_reason(F.col("value"), F.col("_v")).alias("reason"), *post_fields(F.col("_v")))
-    return parsed.select(*keep, F.inline(F.array(verdict)))
+    outcome = F.struct(reject_reason(F.col("value"), F.col("_v")).alias("reason"), *post_fields(F.col("_v")))
+    return parsed.select(*keep, F.inline(F.array(outcome)))
 
 
 def decode_messages(messages: DataFrame, keep=("topic", "partition", "offset")) -> DataFrame:

@@ -105,3 +105,13 @@ def read_topic(spark: SparkSession, cfg: TopicConfig) -> DataFrame:
             .select("topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"), "value")
         )
     return spark.read.schema(MESSAGE).parquet(cfg.folder)
+
+
+def positions_once(stream: DataFrame) -> DataFrame:
+    """Drop replayed topic positions from a stream, across batches and restarts.
+
+    The seen positions live in the checkpointed state store (use the RocksDB
+    provider for large topics), so a record replayed at the same
+    ``(topic, partition, offset)`` is processed once.
+    """
+    return stream.dropDuplicates(["topic", "partition", "offset"])

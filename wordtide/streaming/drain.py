@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordtide.schemas import POST_TOPIC
 from wordtide.sources import archive as archive_io
-from wordtide.sources.topic import TopicConfig, subscribe
+from wordtide.sources.topic import TopicConfig, positions_once, subscribe
 
 
 def drain(spark: SparkSession, topic: TopicConfig, out_dir: str, checkpoint: str, max_per_trigger: int | None = None) -> int:
@@ -30,7 +30,7 @@ def drain(spark: SparkSession, topic: TopicConfig, out_dir: str, checkpoint: str
         archive_io.write_batch(spark, rows, out_dir, batch_id)
 
     q = (
-        subscribe(spark, topic, max_per_trigger)
+        positions_once(subscribe(spark, topic, max_per_trigger))
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -77,7 +77,7 @@ def land_stream(
         archive_io.write_batch(spark, landed, landed_dir, batch_id)
 
     q = (
-        subscribe(spark, topic, max_per_trigger)
+        positions_once(subscribe(spark, topic, max_per_trigger))
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

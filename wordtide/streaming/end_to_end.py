@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.sources import archive as archive_io
-from wordtide.sources.topic import TopicConfig, subscribe
+from wordtide.sources.topic import TopicConfig, positions_once, subscribe
 
 
 def stream_to_keywords(
@@ -43,7 +43,7 @@ def stream_to_keywords(
         counts.unpersist()
 
     q = (
-        subscribe(spark, topic, max_per_trigger)
+        positions_once(subscribe(spark, topic, max_per_trigger))
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)

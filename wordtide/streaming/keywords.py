@@ -9,7 +9,7 @@ from wordtide.functions.text import cleaned_words
 from wordtide.operators import keywords as kw
 from wordtide.operators.messages import classify
 from wordtide.sources import versions
-from wordtide.sources.topic import TopicConfig, subscribe
+from wordtide.sources.topic import TopicConfig, positions_once, subscribe
 
 
 def _accepted_words(stream: DataFrame, stop_lists: DataFrame, topic: str, *keep: str) -> DataFrame:
@@ -36,7 +36,7 @@ def running_totals(
     store; each batch writes the full totals as its own committed attempt,
     and ``read_totals`` returns the newest.
     """
-    stream = subscribe(spark, topic, max_per_trigger).dropDuplicates(["topic", "partition", "offset"])
+    stream = positions_once(subscribe(spark, topic, max_per_trigger))
     words = _accepted_words(stream, stop_lists, topic.topic)
     totals = words.groupBy("word").agg(F.count("*").alias("count"))
 
