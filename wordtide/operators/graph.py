@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.session import checkpoint_root
+
 
 def pagerank(
     edges: DataFrame,
@@ -23,6 +25,7 @@ def pagerank(
     shared checkpoint folder, which bounds the plan depth, and compared.
     """
     spark = edges.sparkSession
+    checkpoint_root(spark)
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     trans = (
         edges.join(out, "src")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.session import bounded_broadcast
+from wordtide.session import bounded_broadcast, checkpoint_root
 
 # Stop-word configuration is small; larger lists fall back to a shuffled join.
 MAX_BROADCAST_STOP_WORDS = 1_000_000
@@ -84,6 +84,7 @@ def number_in_order(df: DataFrame, *order) -> DataFrame:
     partition's starting offset, and rows are numbered within partitions
     from their monotonically increasing ids.
     """
+    checkpoint_root(df.sparkSession)
     sorted_df = df.orderBy(*order).checkpoint(eager=True)
     with_ids = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
