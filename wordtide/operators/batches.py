@@ -48,6 +48,7 @@ def bucket_batches(df: DataFrame, gap_seconds: float = 5.0, ts_col: str = "arriv
 
 
 def idle_gap_batches(df: DataFrame, gap_seconds: float = 5.0, ts_col: str = "arrival_ts") -> DataFrame:
+    """One row per idle-gap batch: first and last arrival and message count."""
     return (
         bucket_batches(df, gap_seconds, ts_col)
         .groupBy("batch_start")

@@ -95,10 +95,12 @@ def arrival_lag(messages: DataFrame) -> DataFrame:
 
 
 def late_arrivals(messages: DataFrame, lateness: float = 86400.0) -> DataFrame:
+    """Accepted post messages whose lag exceeds ``lateness`` seconds."""
     return arrival_lag(messages).where(F.col("lag_seconds") > lateness)
 
 
 def arrival_lag_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate lag quantiles per partition (rank error below 1/accuracy)."""
     qs = F.percentile_approx("lag_seconds", [0.5, 0.9, 0.99], accuracy)
     return (
         arrival_lag(messages)

@@ -35,6 +35,7 @@ def latest_posts(submissions: DataFrame, *columns: str) -> DataFrame:
 
 
 def community_key(col: str = "community"):
+    """The community name lower-cased: communities compare ignoring case."""
     return F.lower(F.col(col))
 
 
@@ -60,6 +61,7 @@ def newest_per_community(posts: DataFrame, n: int = 1) -> DataFrame:
 
 
 def community_engagement(posts: DataFrame) -> DataFrame:
+    """Engagement means per lower-case community over the given posts."""
     return posts.groupBy(community_key().alias("community_key")).agg(
         F.count("*").alias("posts"),
         F.avg("score").alias("avg_score"),
@@ -70,6 +72,7 @@ def community_engagement(posts: DataFrame) -> DataFrame:
 
 
 def community_growth(posts: DataFrame) -> DataFrame:
+    """Daily posts per community and the previous calendar day's posts (0 when none)."""
     daily = posts.groupBy(
         community_key().alias("community_key"), utc_day("created_utc").alias("day")
     ).agg(F.count("*").alias("posts"))
@@ -84,6 +87,7 @@ def community_growth(posts: DataFrame) -> DataFrame:
 
 
 def posts_per_hour_of_week(posts: DataFrame) -> DataFrame:
+    """Posts per community, ISO weekday (1 = Monday) and UTC hour of creation."""
     secs = F.floor(F.col("created_utc"))
     day_number = F.floor(secs / SECONDS_PER_DAY)
     # 1970-01-01 was a Thursday (ISO weekday 4).
@@ -95,6 +99,7 @@ def posts_per_hour_of_week(posts: DataFrame) -> DataFrame:
 
 
 def community_interval_volume(submissions: DataFrame, width: str = "10 minutes") -> DataFrame:
+    """Fetch rows and distinct posts per community per epoch-aligned interval of fetch time."""
     return (
         submissions.groupBy(F.window("fetched_at", width).alias("w"), community_key().alias("community_key"))
         .agg(F.count("*").alias("fetches"), F.count_distinct("post_id").alias("posts"))

@@ -50,5 +50,6 @@ def merge_latest(spark: SparkSession, state_dir: str, batch: DataFrame, buckets:
 
 
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The state table: the newest version of every bucket."""
     paths = list(_bucket_paths(spark, state_dir).values())
     return spark.read.option("basePath", state_dir).parquet(*paths).drop("bucket", "version")

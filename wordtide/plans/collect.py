@@ -36,6 +36,7 @@ def blocked_keys(blocked: DataFrame) -> DataFrame:
 
 
 def community_keys(submissions: DataFrame) -> DataFrame:
+    """Distinct lower-case community names of the fetched submissions."""
     return submissions.select(F.lower("community").alias("_key")).distinct()
 
 
@@ -56,11 +57,13 @@ def classify_watchlist(watchlist: DataFrame, blocked: DataFrame, submissions: Da
 
 
 def skip_unavailable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each watch entry as usable, blocked or without posts, so collection can skip and report it."""
     s = read_table(spark, tables_dir, "submissions", "community")
     return classify_watchlist(_watchlist(spark, tables_dir), _blocked(spark, tables_dir), s)
 
 
 def watchlist_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The watch list per trimmed, lower-case name: entries, spellings and whether posts exist."""
     w = _watchlist(spark, tables_dir).withColumn("name_key", F.lower(strip_whitespace("community")))
     agg = w.groupBy("name_key").agg(F.count("*").alias("entries"), F.count_distinct("community").alias("spellings"))
     has = community_keys(read_table(spark, tables_dir, "submissions", "community")).withColumnRenamed("_key", "name_key")
@@ -70,6 +73,7 @@ def watchlist_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def watchlist_posts(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
+    """Watch entries joined to the newest posts of their communities, once per entry."""
     posts = latest_posts(read_table(spark, tables_dir, "submissions", "post_id", "fetched_at", "community", "created_utc"), "community", "created_utc")
     newest = newest_per_community(posts, n)
     w = bounded_broadcast(
@@ -101,6 +105,7 @@ def post_message_value(df: DataFrame):
 
 
 def collect_messages(submissions: DataFrame, watchlist: DataFrame, blocked: DataFrame, n: int = 1) -> DataFrame:
+    """The collect job's selections with their JSON post messages."""
     sel = select_watched_posts(submissions, watchlist, blocked, n)
     return sel.select(
         F.col("position").cast("int").alias("position"),

@@ -45,14 +45,17 @@ def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw-text word counts without the configured stop entries (exact, case-sensitive match)."""
     return kw.drop_stop_words(word_counts(spark, tables_dir), _stop_lists(spark, tables_dir))
 
 
 def stop_word_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four configured stop-word lists split into entries, kept exactly."""
     return kw.stop_word_union(_stop_lists(spark, tables_dir))
 
 
 def stop_word_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop entries that can never match a word, and entries listed more than once."""
     return kw.stop_word_audit(_stop_lists(spark, tables_dir))
 
 
@@ -83,12 +86,14 @@ def community_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 
 def keyword_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per keyword: distinct posts using it and total occurrences (latest state of each post)."""
     posts = _latest(spark, tables_dir, "title", "selftext")
     per_post = kw.count_words(_kept_words(posts, _stop_lists(spark, tables_dir), "post_id"), "post_id")
     return per_post.groupBy("word").agg(F.count("*").alias("posts"), F.sum("count").alias("occurrences"))
 
 
 def keyword_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per keyword: how many communities use it and the share of its main community."""
     posts = _latest(spark, tables_dir, "community", "title", "selftext").withColumn(
         "community_key", community_key()
     )
@@ -109,6 +114,7 @@ def keyword_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weighted_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keywords ranked by the summed scores of the posts using them."""
     posts = _latest(spark, tables_dir, "score", "title", "selftext").withColumn(
         "_w", F.coalesce("score", F.lit(0))
     )
@@ -117,6 +123,7 @@ def weighted_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword occurrences per UTC creation day over each post's latest state."""
     posts = _latest(spark, tables_dir, "created_utc", "title", "selftext").withColumn(
         "day", utc_day("created_utc")
     )
@@ -129,6 +136,7 @@ def daily_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def emerging_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each keyword's first day of use, its count that day and its total."""
     daily = daily_counts(spark, tables_dir)
     agg = daily.groupBy("word").agg(
         F.min(F.struct("day", "count")).alias("_first"), F.sum("count").alias("total_count")
@@ -276,6 +284,7 @@ def approx_top_keywords(spark: SparkSession, tables_dir: str, k: int = 100) -> D
 
 
 def approx_post_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per community: post count and approximate median, 90th and 99th percentile post length in words."""
     posts = _latest(spark, tables_dir, "community", "title", "selftext")
     lengths = posts.select(
         community_key().alias("community_key"), F.size(cleaned_words("title", "selftext")).alias("n")

@@ -21,34 +21,42 @@ def _stop_lists(spark, tables_dir):
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message whose value decodes into a post, with the ten typed fields."""
     return ops.decode_messages(_messages(spark, tables_dir))
 
 
 def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message that does not decode, with the first failing check as reason."""
     return ops.message_rejects(_messages(spark, tables_dir))
 
 
 def conform_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded messages rendered as the ten snapshot text fields (cleaned, missing as empty)."""
     return ops.conform_records(ops.decode_messages(_messages(spark, tables_dir)))
 
 
 def resent_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message values sent at two or more topic positions: the unchanged posts sent again."""
     return ops.resent_values(_messages(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str, lateness: float = 86400.0) -> DataFrame:
+    """Accepted post messages created more than ``lateness`` seconds before they arrived."""
     return ops.late_arrivals(_messages(spark, tables_dir), lateness)
 
 
 def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: approximate quantiles of the creation-to-arrival delay."""
     return ops.arrival_lag_quantiles(_messages(spark, tables_dir))
 
 
 def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing offsets per topic partition (messages lost or never written)."""
     return ops.offset_gaps(_messages(spark, tables_dir))
 
 
 def idle_gap_batches(spark: SparkSession, tables_dir: str, gap_seconds: float = 5.0) -> DataFrame:
+    """Batches of the message log that end after ``gap_seconds`` without a new arrival."""
     msgs = ops.topic_messages(_messages(spark, tables_dir)).select("arrival_ts")
     return bt.idle_gap_batches(msgs, gap_seconds)
 
@@ -80,6 +88,7 @@ def batch_keywords(spark: SparkSession, tables_dir: str, gap_seconds: float = 5.
 
 
 def batch_quality_report(spark: SparkSession, tables_dir: str, gap_seconds: float = 5.0) -> DataFrame:
+    """Per idle-gap batch: messages, accepted, rejected and accepted with an empty body."""
     msgs = ops.topic_messages(_messages(spark, tables_dir))
     cls = ops.classify(msgs, keep=("arrival_ts",))
     gap_us = int(gap_seconds * 1_000_000)
@@ -100,6 +109,7 @@ def batch_quality_report(spark: SparkSession, tables_dir: str, gap_seconds: floa
 
 
 def interval_keywords(spark: SparkSession, tables_dir: str, width: str = "10 minutes") -> DataFrame:
+    """Keyword counts per fixed arrival interval, each interval independent."""
     words = _accepted_words(spark, tables_dir, "arrival_ts")
     return words.groupBy(F.window("arrival_ts", width).start.alias("interval_start"), "word").agg(
         F.count("*").alias("count")

@@ -21,6 +21,7 @@ def post_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def newest_per_community(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
+    """The n newest posts of every community, ranked by creation time."""
     posts = _latest(spark, tables_dir, "community", "created_utc")
     return ops.newest_per_community(posts, n).select(
         "community_key", F.col("rank").cast("int").alias("rank"), "post_id", "created_utc"
@@ -28,28 +29,34 @@ def newest_per_community(spark: SparkSession, tables_dir: str, n: int = 1) -> Da
 
 
 def community_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per community: posts, mean score, comments and upvote ratio, and video share."""
     posts = _latest(spark, tables_dir, "community", "score", "num_comments", "upvote_ratio", "is_video")
     return ops.community_engagement(posts)
 
 
 def community_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily posts per community beside the previous day's posts."""
     return ops.community_growth(_latest(spark, tables_dir, "community", "created_utc"))
 
 
 def posts_per_hour_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per community by weekday and UTC hour of creation."""
     return ops.posts_per_hour_of_week(_latest(spark, tables_dir, "community", "created_utc"))
 
 
 def community_interval_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetches and distinct posts per community per ten-minute fetch interval."""
     s = read_table(spark, tables_dir, "submissions", "post_id", "community", "fetched_at")
     return ops.community_interval_volume(s)
 
 
 def rising_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts ranked by score growth per hour between their first and latest fetch."""
     return ops.rising_posts(read_table(spark, tables_dir, "submissions", "post_id", "fetched_at", "score", "community"))
 
 
 def exact_duplicate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of posts whose cleaned title and body are identical."""
     return ops.exact_duplicate_groups(_latest(spark, tables_dir, "title", "selftext"))
 
 

@@ -13,4 +13,5 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql() -> dict[str, str]:
+    """Report name -> DuckDB SQL text, for every SQL file beside this module."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -75,4 +75,5 @@ POST_TOPIC = "submissions-json"
 
 
 def post_field_type(name: str) -> T.DataType:
+    """Spark type of a post field."""
     return POST[name].dataType

@@ -9,6 +9,7 @@ TEXT_TABLES = {"submissions", "messages", "archive_posts", "snapshot_rows"}
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -92,6 +92,7 @@ def land_stream(
 
 
 def landed(spark: SparkSession, landed_dir: str) -> DataFrame | None:
+    """Every landed row, one per topic position."""
     rows = archive_io.read_committed(spark, landed_dir)
     if rows is None:
         return None

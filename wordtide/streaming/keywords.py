@@ -54,6 +54,7 @@ def running_totals(
 
 
 def read_totals(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The newest committed keyword totals."""
     rows = versions.read_committed(spark, out_dir, latest_only=True)
     return None if rows is None else rows.drop("batch_id")
 
