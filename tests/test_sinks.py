@@ -54,3 +54,30 @@ def test_empty_snapshot_has_header(spark, scratch):
     folder = snap_io.write_snapshot(spark.createDataFrame([], cols), os.path.join(scratch, "empty"))
     lines = read_lines(folder) or [l for f in glob.glob(os.path.join(folder, "*.csv")) for l in open(f)]
     assert lines and lines[0].startswith("title,score,")
+
+
+def test_quarantine_splits_rows(spark, scratch, odd_dir):
+    from wordtide.plans import snapshots as sp
+    from wordtide.sources import versions
+
+    rows = spark.read.parquet(f"{odd_dir}/snapshot_rows.parquet")
+    q = os.path.join(scratch, "quarantine")
+    passing = sp.quarantine_invalid(rows, q)
+    bad = spark.read.parquet(versions.current(spark, q))
+    assert passing.count() + bad.count() == rows.count()
+    assert passing.join(bad, ["file_name", "line_no"]).count() == 0
+    assert sp.validate(passing).count() == 0
+
+
+def test_kafka_options_from_configuration():
+    from wordtide.sources.topic import TopicConfig
+
+    # Made-up broker address and credentials, for the test only.
+    cfg = TopicConfig(topic="t", bootstrap_servers="broker:9096", username="user-x", password="pw-x")
+    opts = cfg.kafka_options()
+    assert opts["kafka.bootstrap.servers"] == "broker:9096"
+    assert opts["kafka.security.protocol"] == "SASL_SSL"
+    assert opts["kafka.sasl.mechanism"] == "SCRAM-SHA-512"
+    assert 'username="user-x"' in opts["kafka.sasl.jaas.config"] and "ScramLoginModule" in opts["kafka.sasl.jaas.config"]
+    plain = TopicConfig(topic="t", bootstrap_servers="broker:9092").kafka_options()
+    assert "kafka.security.protocol" not in plain

@@ -34,3 +34,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -
     df = spark.read.parquet(table_path(tables_dir, name))
     df = df.select(*columns) if columns else df
     return spread(df) if name in TEXT_TABLES else df
+
+
+def read_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fetched submissions read with the declared schema (never an inferred one)."""
+    from wordtide.schemas import SUBMISSION
+
+    return spread(spark.read.schema(SUBMISSION).parquet(table_path(tables_dir, "submissions")))
