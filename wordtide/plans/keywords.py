@@ -255,20 +255,22 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     return words.groupBy("day").agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 
-def approx_keyword_reach(spark: SparkSession, tables_dir: str, min_occurrences: int = 100, rsd: float = 0.005) -> DataFrame:
-    """Exact occurrences and estimated distinct posts/communities of frequent keywords.
-
-    Sketches are built only for words already known to be frequent, so sketch
-    memory grows with the number of frequent words, not the vocabulary.
+def approx_keyword_reach(spark: SparkSession, tables_dir: str, min_occurrences: int = 100) -> DataFrame:
+    """Exact occurrences and distinct posts/communities of frequent keywords.
+
+    Frequent words can live in only a handful of posts or communities, where
+    one sketch-register collision already costs several percent, so the
+    distinct counts are exact: words are first restricted to the frequent
+    ones, then (word, post) and (word, community) pairs are de-duplicated by
+    partially aggregated group-bys and counted.
     """
     s = read_table(spark, tables_dir, "submissions", "post_id", "community", "title", "selftext")
     words = _kept_words(s.withColumn("community_key", community_key()), _stop_lists(spark, tables_dir), "post_id", "community_key")
     frequent = kw.count_words(words).where(F.col("count") >= min_occurrences)
-    reach = words.join(frequent.select("word"), "word", "left_semi").groupBy("word").agg(
-        F.approx_count_distinct("post_id", rsd).cast("double").alias("posts"),
-        F.approx_count_distinct("community_key", rsd).cast("double").alias("communities"),
-    )
-    return frequent.join(reach, "word").select(
+    hits = words.join(frequent.select("word"), "word", "left_semi")
+    posts = hits.select("word", "post_id").distinct().groupBy("word").agg(F.count("*").cast("double").alias("posts"))
+    comms = hits.select("word", "community_key").distinct().groupBy("word").agg(F.count("*").cast("double").alias("communities"))
+    return frequent.join(posts, "word").join(comms, "word").select(
         "word", F.col("count").alias("occurrences"), "posts", "communities"
     )
 
