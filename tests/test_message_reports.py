@@ -133,3 +133,20 @@ def test_approx_reports_within_bounds(spark, odd_dir):
             lo = sum(1 for x in xs if x < r[col])
             hi = sum(1 for x in xs if x <= r[col])
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n + 1
+
+
+def test_reject_summary(spark, odd_dir):
+    m = pd.read_parquet(f"{odd_dir}/messages.parquet")
+    t = m[m.topic == "submissions-json"].drop_duplicates(["partition", "offset"])
+    days = collections.Counter()
+    rej = collections.Counter()
+    for ts, v in zip(t.arrival_ts, t.value):
+        day = ts.tz_convert("UTC").date()
+        days[day] += 1
+        reason, _ = classify_message(v)
+        if reason:
+            rej[(day, reason)] += 1
+    got = sorted((r["day"], r["reason"], r["rejects"], r["share"]) for r in mp.reject_summary(spark, odd_dir).collect())
+    want = sorted((d, r, n, n / days[d]) for (d, r), n in rej.items())
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert all(g[3] == pytest.approx(w[3]) for g, w in zip(got, want))

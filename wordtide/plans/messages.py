@@ -141,3 +141,19 @@ def sliding_keywords(spark: SparkSession, tables_dir: str, k: int = 10, slide_mi
         "word",
         "count",
     )
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected post messages per UTC arrival day and reason, to watch producer health.
+
+    One row per (day, reason) with at least one reject, over the post topic
+    with replays counted once: day, reason, rejects, and share = rejects over
+    all messages of that day.
+    """
+    msgs = ops.topic_messages(_messages(spark, tables_dir))
+    cls = ops.classify(msgs, keep=("arrival_ts",)).withColumn(
+        "day", F.date_from_unix_date(F.floor(F.unix_seconds("arrival_ts") / 86400).cast("int"))
+    )
+    per_day = cls.groupBy("day").agg(F.count("*").alias("_all"))
+    rejects = cls.where(F.col("reason").isNotNull()).groupBy("day", "reason").agg(F.count("*").alias("rejects"))
+    return rejects.join(per_day, "day").select("day", "reason", "rejects", (F.col("rejects") / F.col("_all")).alias("share"))
