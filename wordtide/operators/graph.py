@@ -19,7 +19,8 @@ def pagerank(
 
     Each node passes its score to its out-neighbours in proportion to edge
     weight; the teleport is uniform. Every node is assumed to have an
-    out-edge (true for undirected graphs listed in both directions). Scores
+    out-edge and an in-edge (true for undirected graphs listed in both
+    directions). Scores
     start uniform and are iterated until no score moves by more than
     ``tol``; every ``check_every`` steps the scores are checkpointed to the
     shared checkpoint folder, which bounds the plan depth, and compared.
@@ -43,11 +44,12 @@ def pagerank(
     while done < max_iter:
         prev = ranks
         for _ in range(min(check_every, max_iter - done)):
-            contrib = trans.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
-                F.sum(F.col("score") * F.col("p")).alias("_in")
-            )
-            ranks = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-                "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score")
+            # Every node has an in-edge (edges are listed both ways), so the summed
+            # contributions already cover every node.
+            ranks = (
+                trans.join(ranks.withColumnRenamed("node", "src"), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("score") * F.col("p"))).alias("score"))
             )
             done += 1
         ranks = ranks.checkpoint()
