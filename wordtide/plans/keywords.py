@@ -150,14 +150,42 @@ def emerging_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_movers(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
-    """Each day's top ranks beside the same words' ranks on the previous day."""
+    """Each day's top ranks beside the same words' ranks on the previous day.
+
+    Today's ranks come from a group-limited window (at most ``top`` rows per
+    day leave each task). A previous-day rank is 1 + the number of words with
+    a higher count that day (a per-day count histogram, small) + the number
+    of tied words sorting earlier (a join against the broadcast probe words,
+    partially aggregated), so no task ever ranks a whole day's vocabulary.
+    """
     from pyspark.sql import Window
 
+    from wordtide.session import bounded_broadcast
+
     daily = daily_counts(spark, tables_dir)
     w = Window.partitionBy("day").orderBy(F.desc("count"), F.asc("word"))
-    ranked = daily.withColumn("rank", F.row_number().over(w).cast("int"))
-    today = ranked.where(F.col("rank") <= top)
-    prev = ranked.select(F.date_add("day", 1).alias("day"), "word", F.col("rank").alias("prev_rank"))
+    today = daily.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    probes = today.select(F.date_sub("day", 1).alias("day"), "word").join(daily, ["day", "word"])
+    probes = bounded_broadcast(probes.select("day", "word", F.col("count").alias("c")), 10_000_000)
+    hist = daily.groupBy("day", "count").agg(F.count("*").alias("_n"))
+    above = Window.partitionBy("day").orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1)
+    greater = hist.select("day", F.col("count").alias("c"), F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_g"))
+    ties = (
+        daily.select("day", F.col("count").alias("c"), F.col("word").alias("_v"))
+        .join(probes, ["day", "c"])
+        .where(F.col("_v") < F.col("word"))
+        .groupBy("day", "word")
+        .agg(F.count("*").alias("_e"))
+    )
+    prev = (
+        probes.join(greater, ["day", "c"])
+        .join(ties, ["day", "word"], "left")
+        .select(
+            F.date_add("day", 1).alias("day"),
+            "word",
+            (F.lit(1) + F.col("_g") + F.coalesce("_e", F.lit(0))).cast("int").alias("prev_rank"),
+        )
+    )
     return today.join(prev, ["day", "word"], "left").select("day", "word", "rank", "prev_rank")
 
 
