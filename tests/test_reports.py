@@ -272,3 +272,20 @@ def test_sample_posts_counts(spark, odd_dir, subs):
         assert counts.get(key, 0) == math.ceil(0.3 * cnt)
     again = pp.sample_posts(spark, odd_dir, fraction=0.3, seed=3).toPandas()
     assert set(again.post_id) == set(pdf.post_id)
+
+
+def test_encode_decode_roundtrip(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from wordtide.functions.messages import parse_value, post_fields, reject_reason
+    from wordtide.schemas import POST_FIELDS
+
+    enc = ap.encode_messages(spark, odd_dir)
+    dec = enc.select("path", "value", parse_value(F.col("value")).alias("_v")).select(
+        "path", reject_reason(F.col("value"), F.col("_v")).alias("reason"), *post_fields(F.col("_v"))
+    )
+    assert dec.where(F.col("reason").isNotNull()).count() == 0
+    orig = spark.read.parquet(f"{odd_dir}/archive_posts.parquet").select("path", *POST_FIELDS)
+    assert collections.Counter(tuple(r) for r in dec.drop("reason").collect()) == collections.Counter(tuple(r) for r in orig.collect())
+    for r in enc.limit(50).collect():
+        assert set(json.loads(bytes(r["value"]).decode("utf-8"))) == set(POST_FIELDS)
