@@ -52,3 +52,21 @@ def test_removing_blocked_entries_changes_nothing(spark, odd_dir):
     a = bag(cp.select_watched_posts(subs, wl, bl).select("position", "post_id"))
     b = bag(cp.select_watched_posts(subs, kept_wl, bl).select("position", "post_id"))
     assert a == b
+
+
+def test_collect_succeeds_when_every_entry_is_skipped(spark, odd_dir, scratch):
+    import os
+
+    from wordtide.plans.jobs import run_collect
+    from wordtide.sources.topic import TopicConfig, read_topic
+
+    subs = spark.read.parquet(f"{odd_dir}/submissions.parquet")
+    bl = spark.read.parquet(f"{odd_dir}/blocked_communities.parquet")
+    wl = bl.select(F.lit(1).cast("int").alias("position"), F.upper("community").alias("community")).limit(3)
+    wl = wl.unionByName(spark.createDataFrame([(9, "no such community")], "position int, community string"))
+    topic = TopicConfig(topic="t", folder=os.path.join(scratch, "topic"))
+    result, selections, skipped = run_collect(subs, wl, bl, topic)
+    assert result.status == 200
+    assert selections.count() == 0
+    assert read_topic(spark, topic).count() == 0
+    assert sorted(r["status"] for r in skipped.collect()) == ["blocked", "blocked", "blocked", "no_posts"]
