@@ -150,3 +150,23 @@ def test_reject_summary(spark, odd_dir):
     want = sorted((d, r, n, n / days[d]) for (d, r), n in rej.items())
     assert [g[:3] for g in got] == [w[:3] for w in want]
     assert all(g[3] == pytest.approx(w[3]) for g, w in zip(got, want))
+
+
+def test_arrival_lag_quantiles_rank_error(spark, odd_dir):
+    m = pd.read_parquet(f"{odd_dir}/messages.parquet")
+    t = m[m.topic == "submissions-json"].drop_duplicates(["partition", "offset"])
+    lags = collections.defaultdict(list)
+    for p, ts, v in zip(t.partition, t.arrival_ts, t.value):
+        reason, o = classify_message(v)
+        if reason is None and o.get("created_utc") is not None:
+            lags[p].append(ts.timestamp() - float(o["created_utc"]))
+    got = mp.arrival_lag_quantiles(spark, odd_dir).collect()
+    assert {r["partition"] for r in got} == set(lags)
+    for r in got:
+        xs = sorted(lags[r["partition"]])
+        n = len(xs)
+        assert r["messages"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            lo = sum(1 for x in xs if x < r[col] - 1e-6)
+            hi = sum(1 for x in xs if x <= r[col] + 1e-6)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n + 1
