@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm.minhash_forest import near_duplicates
+from wordtide.llm.packing import pack_documents
+from wordtide.llm.token_shards import read_token_shards, write_token_shards
+from wordtide.llm.tokens import read_vocabulary
+from wordtide.session import work_dir
 from wordtide.sources.tables import table_path
 
 
@@ -21,3 +27,25 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), F.col("set_size").alias("n_shingles"), "component_id",
         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
     )
+
+
+def vocabulary(name: str, folder: str | None = None) -> str:
+    """The content of a tokenizer file; the folder defaults to ``TOKENIZER_DIR``."""
+    return read_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+
+
+def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as byte-level token ids to Arrow files, then read back where each
+    document lies and a checksum of its ids."""
+    folder = work_dir(spark, "token-shards")
+    write_token_shards(read(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json"), folder, end_id=2)
+    found = read_token_shards(spark, folder)
+    return found.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 word-level tokens, a row per piece."""
+    pieces = pack_documents(read(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"), end_id=1)
+    return pieces.select(
+        F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

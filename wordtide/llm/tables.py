@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.session import work_dir
@@ -50,3 +50,20 @@ def packed(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def same_row(a: DataFrame, b: DataFrame) -> Column:
     return a["id"].eqNullSafe(b["id"]) & (a["text_key"] == b["text_key"])
+
+
+def running_total(df: DataFrame, value: str, key: str, name: str, *groups: str, buckets: int = 256) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all earlier rows of the same ``groups``.
+
+    The order is that of a hash of the unique ``key``, then of ``key``. Rows are summed in
+    ``buckets`` parts that are then laid end to end, so neither the whole table nor a large
+    group is ordered in one task.
+    """
+    df = df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    sums = df.groupBy(*groups, "bucket").agg(F.sum(value).alias("bucket_sum"))
+    earlier = Window.partitionBy(*groups).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(*groups, "bucket", F.coalesce(F.sum("bucket_sum").over(earlier), F.lit(0)).alias("base"))
+    inside = Window.partitionBy(*groups, "bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    df = df.join(F.broadcast(sums) if not groups else sums, [*groups, "bucket"])
+    return df.withColumn(name, F.col("base") + F.col("inside")).drop("bucket", "base", "inside")
