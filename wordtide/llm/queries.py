@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.llm.embedding_groups import similar_embeddings
 from wordtide.llm.minhash_forest import near_duplicates
 from wordtide.llm.packing import pack_documents
+from wordtide.llm.quality import fit_quality, score_quality
+from wordtide.llm.sentence_spans import repeated_sentences
 from wordtide.llm.token_shards import read_token_shards, write_token_shards
 from wordtide.llm.tokens import read_vocabulary
+from wordtide.llm.toxicity import fit_toxicity, score_toxicity
+from wordtide.llm.url_filter import judge_urls
 from wordtide.session import work_dir
 from wordtide.sources.tables import table_path
 
@@ -49,3 +54,50 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def id_fold(column: str, folds: int) -> Column:
+    """A fixed fold of each id: the checksum of its digits, modulo ``folds``."""
+    return F.crc32(F.col(column).cast("string")) % folds
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; the model learns from two of three folds of the labels."""
+    docs = read(spark, tables_dir, "documents")
+    model = fit_toxicity(docs, read(spark, tables_dir, "labels").where(id_fold("doc_id", 3) != 1))
+    held_out = F.coalesce(id_fold("id", 3) == 1, F.lit(False)).alias("held_out")
+    return score_toxicity(docs, model).select(
+        F.col("id").alias("doc_id"), held_out, "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; the model learns from four of five folds of the labels."""
+    docs = read(spark, tables_dir, "documents")
+    model = fit_quality(docs, read(spark, tables_dir, "labels").where(id_fold("doc_id", 5) != 0))
+    held_out = F.coalesce(id_fold("id", 5) == 0, F.lit(False)).alias("held_out")
+    return score_quality(docs, model).select(
+        F.col("id").alias("doc_id"), held_out, "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of the same label with a cosine of at least 0.98."""
+    groups = similar_embeddings(read(spark, tables_dir, "embeddings"))
+    return groups.select(
+        F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
+    )
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    judged = judge_urls(
+        read(spark, tables_dir, "pages"), allow=["com/", "www.example.com/en/"], block=["example.com/en/", "net/es/", "net/fr/"]
+    )
+    return judged.select(F.col("id").alias("page_id"), "host", "path", "rule", "verdict", "score")
+
+
+def repeated_sentence_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of sentences that an earlier document, or an earlier place, already has."""
+    spans = repeated_sentences(read(spark, tables_dir, "documents"))
+    return spans.select(F.col("id").alias("doc_id"), "start", "end", F.col("first_id").alias("first_doc_id"))

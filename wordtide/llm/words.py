@@ -8,6 +8,7 @@ the number of texts.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,10 @@ BYTE_VALUES = np.arange(1, 257, dtype=np.uint64)
 BYTE_VALUES[ord("A") : ord("Z") + 1] = BYTE_VALUES[ord("a") : ord("z") + 1]
 BYTE_VALUES[list(SPACES)] = 0
 
+# The same, with ASCII punctuation as spaces.
+PLAIN_VALUES = BYTE_VALUES.copy()
+PLAIN_VALUES[list(string.punctuation.encode())] = 0
+
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
     """``base`` to the powers 0 to n - 1, modulo 2^64."""
@@ -80,12 +85,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Find and hash all words of a string column. Nulls and blank texts have none."""
+def hash_words(texts: pa.Array, values: np.ndarray = BYTE_VALUES) -> Words:
+    """Find and hash all words of a string column. Nulls and blank texts have none.
+    ``values`` has a number for each byte, 0 for those between words."""
     data, offsets = text_bytes(texts)
-    filled = BYTE_VALUES[data] != 0 if len(data) <= SEGMENT_BYTES else np.concatenate(
-        [BYTE_VALUES[data[i : i + SEGMENT_BYTES]] != 0 for i in range(0, len(data), SEGMENT_BYTES)]
-    )
+    filled = (values != 0)[data]
     inside = np.zeros(len(data) + 1, bool)
     inside[1:] = filled
     inside[offsets] = False  # a word ends with its text
@@ -102,18 +106,18 @@ def hash_words(texts: pa.Array) -> Words:
         at = starts[done:upto] - begin
         chunk = data[begin : ends[upto - 1]]
         if len(chunk) > SEGMENT_BYTES:  # one word longer than a segment
-            hashes[done] = long_word_hash(chunk)
+            hashes[done] = long_word_hash(values[chunk])
         else:
-            sums = np.add.reduceat(BYTE_VALUES[chunk] * POWERS[: len(chunk)], at)
+            sums = np.add.reduceat(values[chunk] * POWERS[: len(chunk)], at)
             hashes[done:upto] = sums * INVERSE_POWERS[at]
         done = upto
     return Words(data, offsets, starts, ends, mix(hashes), np.searchsorted(starts, offsets))
 
 
-def long_word_hash(chunk: np.ndarray) -> np.uint64:
+def long_word_hash(values: np.ndarray) -> np.uint64:
     total, scale = np.zeros(1, np.uint64), np.ones(1, np.uint64)
-    for i in range(0, len(chunk), SEGMENT_BYTES):
-        part = BYTE_VALUES[chunk[i : i + SEGMENT_BYTES]]
+    for i in range(0, len(values), SEGMENT_BYTES):
+        part = values[i : i + SEGMENT_BYTES]
         total += np.sum(part * POWERS[: len(part)], dtype=np.uint64) * scale
         scale *= POWERS[-1] * BASE
     return total[0]
