@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.llm.decontamination import contaminated_documents
 from wordtide.llm.embedding_groups import similar_embeddings
 from wordtide.llm.minhash_forest import near_duplicates
 from wordtide.llm.packing import pack_documents
 from wordtide.llm.quality import fit_quality, score_quality
 from wordtide.llm.sentence_spans import repeated_sentences
+from wordtide.llm.suffix_spans import repeated_passages
 from wordtide.llm.token_shards import read_token_shards, write_token_shards
 from wordtide.llm.tokens import read_vocabulary
 from wordtide.llm.toxicity import fit_toxicity, score_toxicity
@@ -101,3 +103,15 @@ def repeated_sentence_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of sentences that an earlier document, or an earlier place, already has."""
     spans = repeated_sentences(read(spark, tables_dir, "documents"))
     return spans.select(F.col("id").alias("doc_id"), "start", "end", F.col("first_id").alias("first_doc_id"))
+
+
+def repeated_passage_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of at least 50 words that an earlier document, or an earlier place, already has."""
+    spans = repeated_passages(read(spark, tables_dir, "documents"))
+    return spans.select(F.col("id").alias("doc_id"), "start", "end", F.col("first_id").alias("first_doc_id"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, literally or with other numbers, names or units."""
+    leaks = contaminated_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return leaks.select(F.col("id").alias("doc_id"), "item_id", "n_windows", "literal")
