@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.components import connected_components
-from wordtide.llm.tables import WorkTables, keyed
+from wordtide.llm.tables import WorkTables, keyed, packed, same_row
 from wordtide.llm.words import hash_runs, hash_words, mix, small_batches
 
 TREES = 16
@@ -186,7 +186,8 @@ def near_duplicates(
 
     Two documents are linked when ``100 * intersection >= percent * union``, ``percent``
     being 80 or more. Returns one row per input row: ``id``, ``text_key`` (hash of the text),
-    ``set_size`` and ``component_id``, the smallest id reachable by links, its own included.
+    ``set_size``, ``component_id``, the smallest id reachable by links, its own included, and
+    ``group``, which tells groups apart even without ids (null for a text without words).
     Documents without words are linked with nothing. Equal texts are linked whatever their
     ids; rows with the same id keep a row each; a null id counts as larger than all others.
     An empty table gives an empty result.
@@ -220,5 +221,20 @@ def near_duplicates(
     members = members.select("id", "text_key", "set_size", F.coalesce("root", "set_key").alias("root"))
     smallest = members.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
     return members.join(smallest, "root", "left").select(
-        "id", "text_key", "set_size", F.when(F.col("root").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id")
+        "id", "text_key", "set_size", F.when(F.col("root").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.col("root").alias("group"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group of near duplicates, the one with the smallest id and text hash; all
+    columns as they were. Rows without words stay."""
+    groups = WorkTables(docs.sparkSession, "groups").save(near_duplicates(docs, id_col, text_col, words, percent), "groups")
+    kept = groups.where("group is not null").groupBy("group").agg(F.min(F.struct("id", "text_key")).alias("kept")).select("kept.*")
+    repeats = groups.where("group is not null").groupBy("id", "text_key").agg((F.count("*") > 1).alias("repeated"))
+    kept = kept.alias("k").join(repeats.alias("r"), F.expr("k.id <=> r.id and k.text_key = r.text_key")).select("k.*", "repeated")
+    kept = kept.union(groups.where("group is null").select("id", "text_key", F.lit(False)).distinct())
+    rows = packed(docs, id_col, text_col)
+    rows = rows.join(kept, same_row(rows, kept)).select(rows["row"], rows["id"], rows["text_key"], "repeated")
+    once = rows.where("repeated").dropDuplicates(["id", "text_key"])
+    return rows.where("not repeated").union(once).select("row.*")

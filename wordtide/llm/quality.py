@@ -81,3 +81,13 @@ def score_quality(docs: DataFrame, model: BoostedTrees, id_col: str = "doc_id",
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), pa.array(scores)], ["id", "text_key", "score"])
 
     return keyed(docs, id_col, text_col).mapInArrow(score, "id long, text_key long, score double")
+
+
+def keep_good(docs: DataFrame, model: BoostedTrees, threshold: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose score is at least ``threshold``, all columns as they were."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, text_col):
+            yield batch.filter(pa.array(model.score(text_statistics(batch.column(text_col))) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
