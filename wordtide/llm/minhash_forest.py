@@ -230,7 +230,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """One row of each group of near duplicates, the one with the smallest id and text hash; all
     columns as they were. Rows without words stay."""
     groups = WorkTables(docs.sparkSession, "groups").save(near_duplicates(docs, id_col, text_col, words, percent), "groups")
-    kept = groups.where("group is not null").groupBy("group").agg(F.min(F.struct("id", "text_key")).alias("kept")).select("kept.*")
+    kept = groups.where("group is not null").groupBy("group").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("kept")
+    ).select("kept.id", "kept.text_key")
     repeats = groups.where("group is not null").groupBy("id", "text_key").agg((F.count("*") > 1).alias("repeated"))
     kept = kept.alias("k").join(repeats.alias("r"), F.expr("k.id <=> r.id and k.text_key = r.text_key")).select("k.*", "repeated")
     kept = kept.union(groups.where("group is null").select("id", "text_key", F.lit(False)).distinct())

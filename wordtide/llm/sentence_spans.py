@@ -54,8 +54,8 @@ def repeated_sentences(docs: DataFrame, sentences: int = 2, min_words: int = 16,
     """The stretches of sentences to remove so that each repeated run stays once.
 
     A sentence ends at a word that ends with ``.``, ``!`` or ``?``, or at a line's end. The first
-    occurrence is that of the smallest id, then text hash, then position; rows of the same id
-    and text count as one. Returns ``id``, ``text_key``, ``start`` and ``end`` (bytes in UTF-8)
+    occurrence is that of the smallest id, then text hash, then position; a null id is the
+    smallest, and rows of the same id and text count as one. Returns ``id``, ``text_key``, ``start`` and ``end`` (bytes in UTF-8)
     and ``first_id``, a document that has the first occurrence. Texts of fewer sentences or words have no runs.
     """
     work = WorkTables(docs.sparkSession, "sentences")

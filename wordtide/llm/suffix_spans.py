@@ -150,7 +150,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str =
     smaller id, or earlier in the same one.
 
     Words are compared without regard to A-Z or a-z and to the kind of space between them.
-    Rows of the same id and text count as one. Returns ``id``, ``text_key``, ``start`` and ``end``
+    Rows of the same id and text count as one; a null id is the smallest. Returns ``id``, ``text_key``, ``start`` and ``end``
     (bytes in UTF-8) and ``first_id``, a document that has the passage first. Shorter texts have none.
     """
     if min_words < MIN_WORDS:
