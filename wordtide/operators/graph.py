@@ -59,5 +59,5 @@ def pagerank(
             .first()["d"]
         )
         if delta is not None and delta <= tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"scores still move by {delta} after {max_iter} iterations; raise max_iter or tol")

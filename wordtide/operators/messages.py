@@ -89,7 +89,7 @@ def arrival_lag(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "arrival_ts",
-        F.timestamp_micros((F.col("created_utc") * 1e6).cast("long")).alias("created_at"),
+        F.timestamp_micros((F.col("created_utc") * 1e6).try_cast("long")).alias("created_at"),
         lag.alias("lag_seconds"),
     )
 

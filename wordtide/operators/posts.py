@@ -42,7 +42,7 @@ def community_key(col: str = "community"):
 def utc_day(seconds_col) -> "F.Column":
     """UTC calendar date of epoch seconds, independent of the session time zone."""
     c = F.col(seconds_col) if isinstance(seconds_col, str) else seconds_col
-    return F.date_from_unix_date(F.floor(c / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(c / SECONDS_PER_DAY).try_cast("int"))
 
 
 def newest_per_community(posts: DataFrame, n: int = 1) -> DataFrame:

@@ -11,6 +11,7 @@ from wordtide.operators import similarity as sim
 from wordtide.operators.graph import pagerank
 from wordtide.operators.posts import latest_posts
 from wordtide.plans.keywords import community_keywords
+from wordtide.session import materialized
 from wordtide.sources.tables import read_table
 
 
@@ -47,10 +48,10 @@ def near_duplicate_posts(spark: SparkSession, tables_dir: str, threshold: float
     """
     posts = _latest(spark, tables_dir, "selftext")
     words = posts.select("post_id", cleaned_words("selftext").alias("w"))
-    items = sim.shingle_rows(words, "post_id", "w").persist()
+    items = materialized(sim.shingle_rows(words, "post_id", "w"))
     sets = items.groupBy("key").agg(F.array_sort(F.collect_list("item")).alias("s"))
     reps = sets.groupBy("s").agg(F.min("key").alias("rep"))
-    members = sets.join(reps, "s").select("key", "rep").persist()
+    members = materialized(sets.join(reps, "s").select("key", "rep"))
     rep_sets = reps.select(F.col("rep").alias("key"), "s")
     rep_items = items.join(rep_sets.select("key"), "key", "left_semi")
     cand = sim.minhash_candidates(rep_items)

@@ -34,6 +34,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it from the checkpoint folder from then on.
+
+    Unlike a cached frame it is never mistaken for the same query over changed
+    input, and it survives the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordtide.schemas import SUBMISSION
+from wordtide.session import materialized
 
 CORRUPT = "_corrupt_record"
 
@@ -29,7 +30,7 @@ def scan_submissions(spark: SparkSession, path: str, streaming: bool = False) ->
     )
     if not streaming:
         # Corrupt-record queries need the parsed frame materialized once.
-        df = df.cache()
+        df = materialized(df)
     good = df.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
     bad = df.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("record"))
     return good, bad

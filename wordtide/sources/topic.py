@@ -62,16 +62,26 @@ def publish(df: DataFrame, cfg: TopicConfig) -> None:
             .save()
         )
         return
+    first = F.lit(next_offset(df.sparkSession, cfg.folder))
     log = df.select(
         F.lit(cfg.topic).alias("topic"),
         (F.col("partition") if "partition" in df.columns else F.lit(0)).cast("int").alias("partition"),
-        (F.col("offset") if "offset" in df.columns else F.monotonically_increasing_id()).cast("long").alias("offset"),
+        (F.col("offset") if "offset" in df.columns else F.monotonically_increasing_id() + first).cast("long").alias("offset"),
         F.col("arrival_ts") if "arrival_ts" in df.columns else F.current_timestamp().alias("arrival_ts"),
         F.col("value").cast("binary"),
     )
     log.write.mode("append").parquet(cfg.folder)
 
 
+def next_offset(spark: SparkSession, folder: str) -> int:
+    """The offset after the last one of a folder log, 0 for a new one."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return 0
+    last = spark.read.schema(MESSAGE).parquet(folder).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def subscribe(spark: SparkSession, cfg: TopicConfig, max_per_trigger: int | None = None) -> DataFrame:
     """Stream of ``(topic, partition, offset, arrival_ts, value)`` from the earliest position."""
     if cfg.bootstrap_servers:
@@ -80,7 +90,6 @@ def subscribe(spark: SparkSession, cfg: TopicConfig, max_per_trigger: int | None
             .options(**cfg.kafka_options())
             .option("subscribe", cfg.topic)
             .option("startingOffsets", "earliest")
-            .option("failOnDataLoss", "false")
         )
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))

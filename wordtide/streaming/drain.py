@@ -73,7 +73,7 @@ def land_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         seen.append(batch.count())
-        _, landed = land_messages(spark, batch, landing_dir, f"{quarantine_dir}/batch_id={batch_id}", clock(), topic.topic)
+        _, landed = land_messages(spark, batch, landing_dir, quarantine_dir, clock(), topic.topic, batch_id)
         archive_io.write_batch(spark, landed, landed_dir, batch_id)
 
     q = (
@@ -87,7 +87,7 @@ def land_stream(
     n = sum(seen)
     if not seen:
         empty = spark.createDataFrame([], "topic string, partition int, offset long, arrival_ts timestamp, value binary")
-        land_messages(spark, empty, landing_dir, f"{quarantine_dir}/empty", clock(), topic.topic)
+        land_messages(spark, empty, landing_dir, quarantine_dir, clock(), topic.topic)
     return n
 
 

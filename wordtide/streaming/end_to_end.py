@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.session import materialized
 from wordtide.sources import archive as archive_io
 from wordtide.sources.topic import TopicConfig, positions_once, subscribe
 
@@ -33,14 +34,13 @@ def stream_to_keywords(
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        snap, _ = land_messages(spark, batch, f"{root}/landing", f"{root}/quarantine/batch_id={batch_id}", clock(), topic.topic)
+        snap, _ = land_messages(spark, batch, f"{root}/landing", f"{root}/quarantine", clock(), topic.topic, batch_id)
         typed = convert_snapshots(spark, snap).drop("file_name", "line_no")
-        archive_io.write_batch(spark, typed, f"{root}/archive", batch_id)
-        posts = spark.read.parquet(f"{root}/archive/batch_id={batch_id}")
-        counts = rank_archive_posts(posts, stop_lists).persist()
+        # Only this attempt's rows: those of a failed one may lie beside them.
+        posts = spark.read.parquet(archive_io.write_batch(spark, typed, f"{root}/archive", batch_id))
+        counts = materialized(rank_archive_posts(posts, stop_lists))
         archive_io.write_batch(spark, counts, f"{root}/rankings", batch_id)
         write_report(counts, f"{root}/report")
-        counts.unpersist()
 
     q = (
         positions_once(subscribe(spark, topic, max_per_trigger))
