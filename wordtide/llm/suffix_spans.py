@@ -13,18 +13,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.spans import merged_spans
-from wordtide.llm.tables import WorkTables, keyed
-from wordtide.llm.words import hash_runs, hash_words, small_batches
+from wordtide.llm.tables import WorkTables, keyed, same_row
+from wordtide.llm.words import Words, hash_runs, hash_words, small_batches
 
 GRAM = 5
 WINDOW = 20
 # A passage of 50 words has a minimiser among its first 20, and so these words after it.
 PREFIX = 30
-CONTEXT = 64
+# A passage of 50 words has 20 or more around the 30 that are known to be equal, and the next
+# suffix retained begins at most 20 words away.
+CONTEXT = 32
 MIN_WORDS = 50
 
 
@@ -67,82 +70,98 @@ def suffixes(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(retain, "id long, text_key long, word int, prefix long")
 
 
+def of_lists(lists: pa.ListArray) -> tuple[np.ndarray, pa.StructArray]:
+    """All structs of a column of lists, and the row of each."""
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy()), lists.flatten()
+
+
+def numbers(structs: pa.StructArray, *names: str) -> list[np.ndarray]:
+    return [structs.field(name).to_numpy().astype(np.int64) for name in names]
+
+
 def chains(pairs: DataFrame) -> DataFrame:
     """Join suffixes of a text that match the same other text at the same distance: words
     ``begin`` to ``stop`` - 1 equal those of (``first_id``, ``first_key``) from ``first_begin`` on."""
     schema = "id long, text_key long, begin int, stop int, first_id long, first_key long, first_begin int"
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32()]
-        names = ["id", "text_key", "begin", "stop", "first_id", "first_key", "first_begin"]
         for batch in batches:
-            out = []
-            for doc_id, key, own in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                open_chains: dict[tuple, list] = {}
-                for m in own:
-                    other = (m["first"]["id"], m["first"]["text_key"], m["first"]["word"] - m["word"])
-                    chain = open_chains.get(other)
-                    if chain and m["word"] <= chain[3]:
-                        chain[3] = m["word"] + PREFIX
-                    else:
-                        chain = [doc_id, key, m["word"], m["word"] + PREFIX, other[0], other[1], m["first"]["word"]]
-                        open_chains[other] = chain
-                        out.append(chain)
-            columns = list(zip(*out)) or [[]] * len(types)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
-
-    own = F.sort_array(F.collect_list(F.struct("word", "first"))).alias("own")
-    return pairs.groupBy("id", "text_key").agg(own).mapInArrow(join, schema)
+            row, own = of_lists(batch.column("own"))
+            word, key, first_word = numbers(own, "word", "first_key", "first_word")
+            order = np.lexsort((word, first_word - word, key, row))
+            row, word, key, first_word = (x[order] for x in (row, word, key, first_word))
+            new = np.ones(len(row) + 1, bool)
+            new[1:-1] = (np.diff(row) != 0) | (np.diff(key) != 0) | (np.diff(first_word - word) != 0) | (np.diff(word) > PREFIX)
+            begin, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+            text = pa.array(row[begin])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(text), batch.column("text_key").take(text), pa.array(word[begin], pa.int32()), pa.array(word[last] + PREFIX, pa.int32()),
+                 own.field("first_id").take(pa.array(order[begin])), pa.array(key[begin]), pa.array(first_word[begin], pa.int32())],
+                ["id", "text_key", "begin", "stop", "first_id", "first_key", "first_begin"],
+            )
+
+    own = F.struct("word", F.col("first.id").alias("first_id"), F.col("first.text_key").alias("first_key"), F.col("first.word").alias("first_word"))
+    return pairs.groupBy("id", "text_key").agg(F.collect_set(own).alias("own")).mapInArrow(join, schema)
+
+
+def surroundings(words: Words, text: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """32 bits of the hash of each word before ``begin``, the nearest first, then of each from
+    ``stop`` on; 0 beyond the text. One row per place."""
+    hashes = np.append(words.hashes.astype(np.uint32), np.uint32(0))
+    steps = np.arange(CONTEXT)
+    left, right = begin[:, None] - 1 - steps, stop[:, None] + steps
+    left[left < words.first[text][:, None]] = -1
+    right[right >= words.first[text + 1][:, None]] = -1
+    return hashes[np.hstack([left, right])]
+
+
+def with_places(docs: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
+    """The texts that have places, with the set of these."""
+    places = places.groupBy("id", "text_key").agg(F.collect_set(F.struct(*columns)).alias("places"))
+    return docs.join(places, same_row(docs, places)).select(docs["id"], docs["text_key"], "text", "places")
 
 
 def contexts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The words around ``begin`` and ``stop`` in each text: ``left`` and ``right`` (hashes, the
-    nearest first), ``left_at`` and ``right_at`` (bytes where a span extended so far would begin and end)."""
-    schema = "id long, text_key long, begin int, stop int, left binary, right binary, left_at array<long>, right_at array<long>"
+    """``around``: the words around ``begin`` and ``stop`` of each place."""
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "text_key", "begin", "stop", "left", "right", "left_at", "right_at"]
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
         for batch in small_batches(batches, "text"):
-            words, out = hash_words(batch.column("text")), []
-            rows = zip(batch.column("id").to_pylist(), batch.column("text_key").to_pylist(), batch.column("places").to_pylist(), strict=True)
-            for i, (doc_id, key, own) in enumerate(rows):
-                low, high, base = words.first[i], words.first[i + 1], words.offsets[i]
-                for place in own:
-                    begin, stop = low + place["begin"], low + place["stop"]
-                    before, after = max(low, begin - CONTEXT), min(high, stop + CONTEXT)
-                    out.append((
-                        doc_id, key, place["begin"], place["stop"], words.hashes[before:begin][::-1].tobytes(), words.hashes[stop:after].tobytes(),
-                        words.starts[before : begin + 1][::-1] - base, words.ends[stop - 1 : after] - base,
-                    ))
-            columns = list(zip(*out)) or [[]] * len(types)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
-
-    places = places.groupBy("id", "text_key").agg(F.collect_set(F.struct("begin", "stop")).alias("places"))
-    same = docs["id"].eqNullSafe(places["id"]) & (docs["text_key"] == places["text_key"])
-    found = docs.join(places, same).select(docs["id"], docs["text_key"], "text", "places")
-    return found.mapInArrow(look, schema)
-
-
-def extended(pairs: DataFrame, min_words: int) -> DataFrame:
-    """Extend each chain while the words around it are equal in both texts."""
+            words = hash_words(batch.column("text"))
+            text, own = of_lists(batch.column("places"))
+            begin, stop = numbers(own, "begin", "stop")
+            around = surroundings(words, text, words.first[text] + begin, words.first[text] + stop)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("text_key").take(pa.array(text)), own.field("begin"), own.field("stop"), pa.array([row.tobytes() for row in around], pa.binary())],
+                ["text_key", "begin", "stop", "around"],
+            )
 
-    def common(a: bytes, b: bytes) -> int:
-        n = min(len(a), len(b)) // 8
-        differ = np.flatnonzero(np.frombuffer(a, np.uint64, n) != np.frombuffer(b, np.uint64, n))
-        return int(differ[0]) if len(differ) else n
+    found = with_places(docs, places, "begin", "stop").mapInArrow(look, "text_key long, begin int, stop int, around binary")
+    return found.groupBy("text_key", "begin", "stop").agg(F.first("around").alias("around"))
+
+
+def extended(docs: DataFrame, matches: DataFrame, min_words: int) -> DataFrame:
+    """Extend each chain while the words around it are equal in both texts."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                left, right = common(row["left"], row["other_left"]), common(row["right"], row["other_right"])
-                if row["stop"] - row["begin"] + left + right >= min_words:
-                    out.append((row["id"], row["text_key"], row["left_at"][left], row["right_at"][right], row["first_id"]))
-            columns = list(zip(*out)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "text_key", "start", "end", "first_id"])
+        for batch in small_batches(batches, "text"):
+            words = hash_words(batch.column("text"))
+            text, own = of_lists(batch.column("places"))
+            begin, stop = (words.first[text] + x for x in numbers(own, "begin", "stop"))
+            other = np.frombuffer(b"".join(own.field("around").to_pylist()), np.uint32).reshape(-1, 2 * CONTEXT)
+            around = surroundings(words, text, begin, stop)
+            equal = (around == other) & (around != 0)
+            left, right = (np.logical_and.accumulate(side, axis=1).sum(axis=1) for side in (equal[:, :CONTEXT], equal[:, CONTEXT:]))
+            begin, stop = begin - left, stop + right
+            found = np.flatnonzero(stop - begin >= min_words)
+            text, base = pa.array(text[found]), words.offsets[text[found]]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(text), batch.column("text_key").take(text), pa.array(words.starts[begin[found]] - base),
+                 pa.array(words.ends[stop[found] - 1] - base), own.field("first_id").take(pa.array(found))],
+                ["id", "text_key", "start", "end", "first_id"],
+            )
 
-    return pairs.mapInArrow(extend, "id long, text_key long, start long, end long, first_id long")
+    found = with_places(docs, matches, "begin", "stop", "first_id", "around")
+    return found.mapInArrow(extend, "id long, text_key long, start long, end long, first_id long")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -160,15 +179,16 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str =
     kept = work.save(suffixes(docs), "suffixes")
     place = F.struct("id", "text_key", "word")
     repeated = kept.groupBy("prefix").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    pairs = kept.join(repeated.select("prefix", "first"), "prefix").where(~place.eqNullSafe(F.col("first")))
+    # As tables of their own, the sides of a join are split where one key has very many rows.
+    repeated = work.save(repeated.select("prefix", "first"), "repeated")
+    pairs = kept.join(repeated, "prefix").where(~place.eqNullSafe(F.col("first")))
     found = work.save(chains(pairs), "chains")
     work.drop("suffixes")
-    other_stop = (F.col("first_begin") + F.col("stop") - F.col("begin")).alias("stop")
-    others = found.select(F.col("first_id").alias("id"), F.col("first_key").alias("text_key"), F.col("first_begin").alias("begin"), other_stop)
-    around = work.save(contexts(docs, found.select("id", "text_key", "begin", "stop").union(others)), "contexts")
-    a, b, c = found.alias("a"), around.alias("b"), around.select("id", "text_key", "begin", "stop", "left", "right").alias("c")
-    both = a.join(b, F.expr("a.id <=> b.id and a.text_key = b.text_key and a.begin = b.begin and a.stop = b.stop"))
-    both = both.join(c, F.expr("a.first_id <=> c.id and a.first_key = c.text_key and a.first_begin = c.begin and a.first_begin + a.stop - a.begin = c.stop"))
-    columns = ["a.id", "a.text_key", "a.begin", "a.stop", "a.first_id", "b.left", "b.right", "b.left_at", "b.right_at"]
-    pairs = both.select(*columns, F.col("c.left").alias("other_left"), F.col("c.right").alias("other_right"))
-    return merged_spans(extended(pairs, min_words))
+    work.drop("repeated")
+    first_stop = F.col("first_begin") + F.col("stop") - F.col("begin")
+    found = found.withColumn("first_stop", first_stop)
+    places = found.select(F.col("first_id").alias("id"), F.col("first_key").alias("text_key"), F.col("first_begin").alias("begin"), F.col("first_stop").alias("stop"))
+    around = work.save(contexts(docs, places), "contexts")
+    around = around.select(F.col("text_key").alias("first_key"), F.col("begin").alias("first_begin"), F.col("stop").alias("first_stop"), "around")
+    matches = found.join(around, ["first_key", "first_begin", "first_stop"])
+    return merged_spans(extended(docs, matches, min_words))
