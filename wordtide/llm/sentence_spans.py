@@ -62,5 +62,7 @@ def repeated_sentences(docs: DataFrame, sentences: int = 2, min_words: int = 16,
     runs = work.save(sentence_runs(keyed(docs, id_col, text_col), sentences, min_words), "runs")
     place = F.struct("id", "text_key", "start")
     repeated = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    later = runs.join(repeated.select("run", "first"), "run").where(~place.eqNullSafe(F.col("first")))
+    # As a table of its own, this side lets the join split a run that very many texts have.
+    repeated = work.save(repeated.select("run", "first"), "repeated")
+    later = runs.join(repeated, "run").where(~place.eqNullSafe(F.col("first")))
     return merged_spans(later.select("id", "text_key", "start", "end", F.col("first.id").alias("first_id")))
