@@ -10,10 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.session import bounded_broadcast, checkpoint_root
-
-# Stop-word configuration is small; larger lists fall back to a shuffled join.
-MAX_BROADCAST_STOP_WORDS = 1_000_000
+from wordtide.session import checkpoint_root
 
 
 def stop_word_union(stop_lists: DataFrame) -> DataFrame:
@@ -35,9 +32,7 @@ def stop_words(stop_lists: DataFrame) -> DataFrame:
 
 def drop_stop_words(df: DataFrame, stop_lists: DataFrame, col: str = "word") -> DataFrame:
     """Rows of ``df`` whose ``col`` equals no stop entry (left anti join)."""
-    stop = bounded_broadcast(
-        stop_words(stop_lists).withColumnRenamed("word", "_stop"), MAX_BROADCAST_STOP_WORDS
-    )
+    stop = stop_words(stop_lists).withColumnRenamed("word", "_stop")
     return df.join(stop, df[col] == stop["_stop"], "left_anti")
 
 
@@ -104,20 +99,12 @@ def number_in_order(df: DataFrame, *order) -> DataFrame:
     )
 
 
-def stop_word_array(stop_lists: DataFrame, max_entries: int = 100_000):
-    """The distinct stop entries as a literal array column, for in-row filtering.
+def without_stop_words(df: DataFrame, key: str, words, stop_lists: DataFrame) -> DataFrame:
+    """``key`` and the array ``words`` of each row without stop entries, order kept.
 
-    Collected only after checking the entry count against ``max_entries``;
-    larger configurations must use ``drop_stop_words`` (a join) instead.
+    Keys are unique. A row that has no other words keeps an empty array.
     """
-    stop = stop_words(stop_lists)
-    n = stop.count()
-    if n > max_entries:
-        raise ValueError(f"{n} stop entries exceed the in-row limit of {max_entries}; use drop_stop_words")
-    words = [r["word"] for r in stop.collect()]
-    return F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-
-
-def without_stop_words(words, stop_array):
-    """Array ``words`` with stop entries removed, order kept."""
-    return F.filter(words, lambda x: ~F.array_contains(stop_array, x))
+    stop = stop_words(stop_lists).select(F.col("word").alias("_stop"))
+    rows = df.select(key, F.posexplode_outer(words).alias("_pos", "_word")).join(stop, F.col("_word") == F.col("_stop"), "left")
+    kept = F.when(F.col("_stop").isNull() & F.col("_word").isNotNull(), F.struct("_pos", "_word"))
+    return rows.groupBy(key).agg(F.transform(F.array_sort(F.collect_list(kept)), lambda x: x["_word"]).alias("words"))

@@ -28,6 +28,12 @@ def topic_messages(messages: DataFrame, topic: str = POST_TOPIC) -> DataFrame:
     )
 
 
+def arrivals(messages: DataFrame, topic: str = POST_TOPIC) -> DataFrame:
+    """``arrival_ts`` of each message of one topic, replays counted once; values are never read."""
+    own = messages.where(F.col("topic") == topic)
+    return own.select("partition", "offset", "arrival_ts").distinct().select("arrival_ts")
+
+
 def classify(messages: DataFrame, keep=("topic", "partition", "offset", "arrival_ts")) -> DataFrame:
     """Parse every value once: typed post fields plus ``reason`` (null = accepted).
 

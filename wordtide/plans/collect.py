@@ -9,12 +9,8 @@ from wordtide.functions.messages import encode_post
 from wordtide.functions.values import strip_whitespace
 from wordtide.operators.posts import latest_posts, newest_per_community
 from wordtide.schemas import SUBMISSION_TO_POST
-from wordtide.session import bounded_broadcast
 from wordtide.sources.tables import read_table
 
-# Watch lists and block lists are configuration; beyond this they are joined by shuffle.
-MAX_BROADCAST_LIST = 1_000_000
-
 
 def _watchlist(spark, tables_dir):
     return read_table(spark, tables_dir, "watchlist", "position", "community")
@@ -43,7 +39,7 @@ def community_keys(submissions: DataFrame) -> DataFrame:
 def classify_watchlist(watchlist: DataFrame, blocked: DataFrame, submissions: DataFrame) -> DataFrame:
     """Each watch entry as 'blocked', 'no_posts' or 'ok', with the block reason."""
     w = watchlist.withColumn("_key", F.lower("community"))
-    b = bounded_broadcast(blocked_keys(blocked), MAX_BROADCAST_LIST)
+    b = blocked_keys(blocked)
     has = community_keys(submissions).withColumn("_has", F.lit(True))
     is_blocked = F.col("_blocked").isNotNull()
     j = w.join(b.withColumn("_blocked", F.lit(True)), "_key", "left").join(has, "_key", "left")
@@ -76,9 +72,7 @@ def watchlist_posts(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFra
     """Watch entries joined to the newest posts of their communities, once per entry."""
     posts = latest_posts(read_table(spark, tables_dir, "submissions", "post_id", "fetched_at", "community", "created_utc"), "community", "created_utc")
     newest = newest_per_community(posts, n)
-    w = bounded_broadcast(
-        _watchlist(spark, tables_dir).select("position", F.lower("community").alias("community_key")), MAX_BROADCAST_LIST
-    )
+    w = _watchlist(spark, tables_dir).select("position", F.lower("community").alias("community_key"))
     return newest.join(w, "community_key").select(F.col("position").cast("int").alias("position"), "post_id")
 
 
@@ -96,7 +90,7 @@ def select_watched_posts(submissions: DataFrame, watchlist: DataFrame, blocked:
     entries = entries.join(
         blocked.select(F.lower("community").alias("community_key")).distinct(), "community_key", "left_anti"
     )
-    return newest.join(bounded_broadcast(entries, MAX_BROADCAST_LIST), "community_key")
+    return newest.join(entries, "community_key")
 
 
 def post_message_value(df: DataFrame):

@@ -6,12 +6,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import clean_text, cleaned_words, joined_text, tokens
 from wordtide.operators import keywords as kw
 from wordtide.operators.posts import community_key, latest_posts, utc_day
+from wordtide.session import materialized
 from wordtide.sources.tables import read_table
 
 
@@ -155,18 +156,14 @@ def rank_movers(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFram
     Today's ranks come from a group-limited window (at most ``top`` rows per
     day leave each task). A previous-day rank is 1 + the number of words with
     a higher count that day (a per-day count histogram, small) + the number
-    of tied words sorting earlier (a join against the broadcast probe words,
+    of tied words sorting earlier (a join against the probe words,
     partially aggregated), so no task ever ranks a whole day's vocabulary.
     """
-    from pyspark.sql import Window
-
-    from wordtide.session import bounded_broadcast
-
-    daily = daily_counts(spark, tables_dir)
+    daily = materialized(daily_counts(spark, tables_dir))
     w = Window.partitionBy("day").orderBy(F.desc("count"), F.asc("word"))
     today = daily.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
     probes = today.select(F.date_sub("day", 1).alias("day"), "word").join(daily, ["day", "word"])
-    probes = bounded_broadcast(probes.select("day", "word", F.col("count").alias("c")), 10_000_000)
+    probes = probes.select("day", "word", F.col("count").alias("c"))
     hist = daily.groupBy("day", "count").agg(F.count("*").alias("_n"))
     above = Window.partitionBy("day").orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1)
     greater = hist.select("day", F.col("count").alias("c"), F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_g"))
@@ -288,13 +285,14 @@ def approx_keyword_reach(spark: SparkSession, tables_dir: str, min_occurrences:
 
     Frequent words can live in only a handful of posts or communities, where
     one sketch-register collision already costs several percent, so the
-    distinct counts are exact: words are first restricted to the frequent
-    ones, then (word, post) and (word, community) pairs are de-duplicated by
-    partially aggregated group-bys and counted.
+    distinct counts are exact: words are counted per post and community once,
+    then restricted to the frequent ones, whose posts and communities are
+    de-duplicated by partially aggregated group-bys and counted.
     """
     s = read_table(spark, tables_dir, "submissions", "post_id", "community", "title", "selftext")
     words = _kept_words(s.withColumn("community_key", community_key()), _stop_lists(spark, tables_dir), "post_id", "community_key")
-    frequent = kw.count_words(words).where(F.col("count") >= min_occurrences)
+    words = materialized(kw.count_words(words, "post_id", "community_key"))
+    frequent = words.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= min_occurrences)
     hits = words.join(frequent.select("word"), "word", "left_semi")
     posts = hits.select("word", "post_id").distinct().groupBy("word").agg(F.count("*").cast("double").alias("posts"))
     comms = hits.select("word", "community_key").distinct().groupBy("word").agg(F.count("*").cast("double").alias("communities"))
@@ -303,14 +301,17 @@ def approx_keyword_reach(spark: SparkSession, tables_dir: str, min_occurrences:
     )
 
 
-def approx_top_keywords(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """The k most frequent keywords over all fetched submissions.
+def approx_top_keywords(spark: SparkSession, tables_dir: str, k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """About the k most frequent keywords over all fetched submissions, as a fast preview.
 
-    Counting is partially aggregated per task before the shuffle, so task
-    memory is bounded by the vocabulary of one partition; the final top-k
-    keeps only k rows per task.
+    Each task keeps a frequent-items sketch of ``tracked`` words instead of its whole
+    vocabulary, and only sketches are shuffled. Counts are off by less than 3 / ``tracked``
+    of all occurrences.
     """
-    return kw.top_k(all_posts_keywords(spark, tables_dir), k).select("word", "count")
+    s = read_table(spark, tables_dir, "submissions", "title", "selftext")
+    words = _kept_words(s, _stop_lists(spark, tables_dir))
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).toDF("word", "count")
 
 
 def approx_post_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:

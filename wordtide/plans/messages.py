@@ -57,8 +57,7 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def idle_gap_batches(spark: SparkSession, tables_dir: str, gap_seconds: float = 5.0) -> DataFrame:
     """Batches of the message log that end after ``gap_seconds`` without a new arrival."""
-    msgs = ops.topic_messages(_messages(spark, tables_dir)).select("arrival_ts")
-    return bt.idle_gap_batches(msgs, gap_seconds)
+    return bt.idle_gap_batches(ops.arrivals(_messages(spark, tables_dir)), gap_seconds)
 
 
 def _accepted_words(spark, tables_dir, *keep):
@@ -74,16 +73,9 @@ def batch_keywords(spark: SparkSession, tables_dir: str, gap_seconds: float = 5.
     Words are first counted per gap-wide bucket (partial aggregation), then
     the small bucket-to-batch map is joined and counts are summed per batch.
     """
-    msgs = ops.topic_messages(_messages(spark, tables_dir)).select("arrival_ts")
-    mapping = bt.bucket_batches(msgs, gap_seconds).select("_bucket", "batch_start")
+    mapping = bt.bucket_batches(ops.arrivals(_messages(spark, tables_dir)), gap_seconds).select("_bucket", "batch_start")
     words = _accepted_words(spark, tables_dir, "arrival_ts")
-    gap_us = int(gap_seconds * 1_000_000)
-    per_bucket = words.groupBy(
-        F.floor(F.unix_micros("arrival_ts") / F.lit(gap_us)).alias("_bucket"), "word"
-    ).agg(F.count("*").alias("_c"))
-    from wordtide.session import bounded_broadcast
-
-    mapping = bounded_broadcast(mapping, bt.MAX_BROADCAST_BUCKETS)
+    per_bucket = words.groupBy(bt.bucket_of("arrival_ts", gap_seconds).alias("_bucket"), "word").agg(F.count("*").alias("_c"))
     return per_bucket.join(mapping, "_bucket").groupBy("batch_start", "word").agg(F.sum("_c").alias("count"))
 
 
@@ -91,15 +83,14 @@ def batch_quality_report(spark: SparkSession, tables_dir: str, gap_seconds: floa
     """Per idle-gap batch: messages, accepted, rejected and accepted with an empty body."""
     msgs = ops.topic_messages(_messages(spark, tables_dir))
     cls = ops.classify(msgs, keep=("arrival_ts",))
-    gap_us = int(gap_seconds * 1_000_000)
     accepted = F.col("reason").isNull()
     empty = accepted & (F.coalesce(F.col("text_content"), F.lit("")) == "")
-    per_bucket = cls.groupBy(F.floor(F.unix_micros("arrival_ts") / F.lit(gap_us)).alias("_bucket")).agg(
+    per_bucket = cls.groupBy(bt.bucket_of("arrival_ts", gap_seconds).alias("_bucket")).agg(
         F.count("*").alias("messages"),
         F.count_if(accepted).alias("accepted"),
         F.count_if(empty).alias("empty_body"),
     )
-    mapping = bt.bucket_batches(msgs.select("arrival_ts"), gap_seconds).select("_bucket", "batch_start")
+    mapping = bt.bucket_batches(ops.arrivals(_messages(spark, tables_dir)), gap_seconds).select("_bucket", "batch_start")
     return (
         per_bucket.join(mapping, "_bucket")
         .groupBy("batch_start")

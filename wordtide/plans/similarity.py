@@ -25,7 +25,7 @@ def _latest(spark, tables_dir, *cols):
 
 def community_similarity(spark: SparkSession, tables_dir: str, k: int = 50, threshold: float = 0.2) -> DataFrame:
     """Community pairs whose top-k keyword sets have Jaccard similarity >= threshold."""
-    top = community_keywords(spark, tables_dir, k).select(F.col("community_key").alias("key"), F.col("word").alias("item"))
+    top = materialized(community_keywords(spark, tables_dir, k).select(F.col("community_key").alias("key"), F.col("word").alias("item")))
     pairs = sim.jaccard_pairs_prefix(top, threshold)
     return pairs.select(
         F.col("key_a").alias("community_a"),
@@ -72,10 +72,9 @@ def near_duplicate_posts(spark: SparkSession, tables_dir: str, threshold: float
 
 def textrank_keywords(spark: SparkSession, tables_dir: str, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """PageRank of title words over the graph of adjacent words (stop entries removed)."""
-    stop = kw.stop_word_array(_stop_lists(spark, tables_dir))
     posts = _latest(spark, tables_dir, "title")
-    w = kw.without_stop_words(cleaned_words("title"), stop)
-    arr = posts.select(w.alias("w")).where(F.size("w") >= 2)
+    kept = kw.without_stop_words(posts, "post_id", cleaned_words("title"), _stop_lists(spark, tables_dir))
+    arr = kept.select(F.col("words").alias("w")).where(F.size("w") >= 2)
     pairs = arr.select(
         F.explode(
             F.arrays_zip(

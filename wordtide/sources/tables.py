@@ -4,40 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables whose rows carry long text; per-row regex work on them should use every core.
-TEXT_TABLES = {"submissions", "messages", "archive_posts", "snapshot_rows"}
-
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a narrow scan over all cores before CPU-heavy per-row work.
-
-    Large inputs already scan as many splits and are left alone; only a scan
-    with fewer partitions than the default parallelism (for example a file
-    written as one row group) is redistributed.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
-    """Read a table, selecting ``columns`` right away so the scan prunes the rest.
-
-    Narrow scans of text tables are spread over all cores (see ``spread``);
-    the round-robin step sits above the scan, so filters applied later are
-    still pushed into the Parquet reader.
-    """
+    """Read a table, selecting ``columns`` right away so the scan prunes the rest."""
     df = spark.read.parquet(table_path(tables_dir, name))
-    df = df.select(*columns) if columns else df
-    return spread(df) if name in TEXT_TABLES else df
+    return df.select(*columns) if columns else df
 
 
 def read_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fetched submissions read with the declared schema (never an inferred one)."""
     from wordtide.schemas import SUBMISSION
 
-    return spread(spark.read.schema(SUBMISSION).parquet(table_path(tables_dir, "submissions")))
+    return spark.read.schema(SUBMISSION).parquet(table_path(tables_dir, "submissions"))
