@@ -3,8 +3,9 @@
 The byte-level and word-level vocabularies split a text into words before they merge
 bytes, and always begin a new word at a space that a visible character follows. A text is
 cut there, and the ids of each part are looked up; all parts of a batch that are new are
-encoded by the tokenizers library in one call, with a marker between them. The result
-equals encoding every text as a whole.
+encoded by the tokenizers library in one call. Plain words are told apart by the
+tokens that only begin or only end a word, all other parts by a marker between them. The
+result equals encoding every text as a whole.
 """
 
 from __future__ import annotations
@@ -28,11 +29,28 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        tokens = self.tokenizer.get_vocab()
+        self.ends_word, self.begins_word = np.zeros((2, max(tokens.values()) + 1), bool)
+        self.ends_word[[i for token, i in tokens.items() if token.endswith("</w>")]] = True
+        self.begins_word[[i for token, i in tokens.items() if token.startswith("\u0120")]] = True  # a space, as bytes are spelled
         self.mark = self.encode(" " + MARK)
 
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids by the library alone. A call costs as much as hundreds of words, so give it many texts."""
+        return [np.array(found.ids, self.dtype) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def encode(self, text: str) -> np.ndarray:
-        """Ids by the library alone."""
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+        return self.encode_all([text])[0]
+
+    def learn_words(self, words: list[str]) -> None:
+        """Store the ids of new words of ASCII letters, each with the space before it."""
+        ids = self.encode(" " + " ".join(words))
+        last = self.ends_word[ids] if self.ends_word.any() else np.append(self.begins_word[ids[1:]], True)
+        ends = (np.flatnonzero(last) + 1) * self.dtype.itemsize
+        start, data = 0, ids.tobytes()
+        for word, end in zip(words, ends.tolist(), strict=True):
+            self.known[word] = data[start:end]
+            start = end
 
     def learn(self, parts: list[str]) -> None:
         """Store the ids of new parts, each with the space before it."""
@@ -51,15 +69,19 @@ class TextEncoder:
         if len(self.known) > CACHED_PARTS:
             self.known.clear()
         new = set().union(*cut).difference(self.known)
+        words = [part for part in new if part.isascii() and part.isalpha()]
+        if words:
+            self.learn_words(words)
+        new.difference_update(words)
         plain = [part for part in new if MARK not in part and part and not part[-1].isspace()]
         if plain:
             self.learn(plain)
-        for part in new.difference(plain):
-            self.known[part] = self.encode(" " + part).tobytes()
+        odd = list(new.difference(plain))
+        self.known.update(zip(odd, (ids.tobytes() for ids in self.encode_all([" " + part for part in odd])), strict=True))
         look_up = self.known.__getitem__
         return [
-            self.encode(head).tobytes() + b"".join(map(look_up, parts[1:]))
-            for head, parts in zip(heads, cut, strict=True)
+            head.tobytes() + b"".join(map(look_up, parts[1:]))
+            for head, parts in zip(self.encode_all(heads), cut, strict=True)
         ]
 
 
