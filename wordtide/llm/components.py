@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.tables import WorkTables
+from wordtide.llm.tables import WorkTables, join_groups
 
 
 def connected_components(links: DataFrame, work: WorkTables, name: str = "components") -> DataFrame:
@@ -18,19 +18,19 @@ def connected_components(links: DataFrame, work: WorkTables, name: str = "compon
     Each round points the larger neighbours of every node at its smallest one, then the
     smaller ones (alternating large-star and small-star), which never adds links and ends
     after a logarithmic number of rounds on real graphs. The smallest neighbour comes from
-    an aggregation with a map-side part and returns by a join, so a node with very many
-    links is never gathered in one task.
+    an aggregation with a map-side part and returns by a join on the node and a salt, so the
+    links of a node that has very many are dealt over several tasks.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
     edges = work.save(edges, f"{name}-0")
     state, step = None, 0
     while True:
-        both = edges.union(edges.select("v", "u"))
-        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").distinct()
-        large = work.save(large, f"{name}-large-{step}")
+        # A node without smaller neighbours is itself the target of its larger ones.
+        low = edges.groupBy(F.col("u").alias("v")).agg(F.min("v").alias("m"))
+        large = join_groups(edges, low, "v", "u", "left").select("u", F.coalesce("m", "v").alias("v"))
+        large = work.save(large.distinct(), f"{name}-large-{step}")
         low = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(low, "u").select(F.explode(F.array("v", "u")).alias("u"), F.col("m").alias("v"))
+        small = join_groups(large, low, "u", "v").select(F.explode(F.array("v", "u")).alias("u"), F.col("m").alias("v"))
         step += 1
         edges = work.save(small.where("u != v").distinct(), f"{name}-{step}")
         work.drop(f"{name}-large-{step - 1}")

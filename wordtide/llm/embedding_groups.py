@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.components import connected_components
-from wordtide.llm.tables import WorkTables
+from wordtide.llm.tables import WorkTables, join_groups
 
 # Two vectors at cosine 0.98 differ in all codes once in a million cases.
 TABLES, BITS = 32, 16
@@ -145,7 +145,7 @@ def similar_embeddings(
     classes = classes.select("key", "weight", "first_id").join(counts, "key", "left").join(roots, F.col("key") == F.col("node"), "left")
     classes = classes.withColumn("root", F.coalesce("root", "key"))
     smallest = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = classes.join(smallest, "root").select("key", (F.col("weight") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"), "component_id")
+    classes = join_groups(classes, smallest, "root", "key").select("key", (F.col("weight") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"), "component_id")
     return rows.select("id", "key").join(classes, "key", "left").select(
         "id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.when(F.col("key").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id")
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.components import connected_components
-from wordtide.llm.tables import WorkTables, keyed, packed, same_row
+from wordtide.llm.tables import WorkTables, join_groups, keyed, packed, same_row
 from wordtide.llm.words import hash_runs, hash_words, mix, small_batches
 
 TREES = 16
@@ -220,7 +220,7 @@ def near_duplicates(
     members = sketches.join(roots, sketches["set_key"] == roots["node"], "left")
     members = members.select("id", "text_key", "set_size", F.coalesce("root", "set_key").alias("root"))
     smallest = members.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
-    return members.join(smallest, "root", "left").select(
+    return join_groups(members, smallest, "root", "id", "left").select(
         "id", "text_key", "set_size", F.when(F.col("root").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
         F.col("root").alias("group"),
     )

@@ -52,6 +52,14 @@ def same_row(a: DataFrame, b: DataFrame) -> Column:
     return a["id"].eqNullSafe(b["id"]) & (a["text_key"] == b["text_key"])
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner", salts: int = 8) -> DataFrame:
+    """Join the one row of each group to its ``rows``. A group may hold a large part of all
+    rows: they are dealt by a hash of ``spread_by``, and each group's row is there for every part."""
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    groups = groups.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    return rows.join(groups, [key, "salt"], how).drop("salt")
+
+
 def running_total(df: DataFrame, value: str, key: str, name: str, *groups: str, buckets: int = 256) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all earlier rows of the same ``groups``.
 
