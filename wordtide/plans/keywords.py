@@ -189,21 +189,21 @@ def rank_movers(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFram
 def spiking_keywords(spark: SparkSession, tables_dir: str, min_count: int = 5, window_hours: int = 24) -> DataFrame:
     """Hours where a word's count exceeds its previous-day mean by three deviations.
 
-    Baseline sums are built by spreading each (word, hour) count forward over
-    the next ``window_hours`` hours and summing, on already aggregated counts;
-    hours without occurrences contribute zeros implicitly.
+    The baseline is a range window over the aggregated counts of a word, one row per
+    hour; hours without occurrences contribute zeros implicitly.
     """
     posts = _latest(spark, tables_dir, "created_utc", "title", "selftext").withColumn(
         "hour", F.floor(F.col("created_utc") / 3600).cast("long")
     )
     hourly = kw.count_words(_kept_words(posts, _stop_lists(spark, tables_dir), "hour"), "hour")
-    spread = hourly.select(
-        "word",
-        F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + window_hours)).alias("hour"),
-        F.col("count").alias("_c"),
-    )
-    base = spread.groupBy("word", "hour").agg(F.sum("_c").alias("_s"), F.sum(F.col("_c") * F.col("_c")).alias("_q"))
-    cand = hourly.where(F.col("count") >= min_count).join(base, ["word", "hour"], "left").fillna(0, ["_s", "_q"])
+    before = Window.partitionBy("word").orderBy("hour").rangeBetween(-window_hours, -1)
+
+    def earlier(value):
+        # Posts without a time share the hour null, which has no hours before it.
+        return F.when(F.col("hour").isNull(), 0).otherwise(F.coalesce(F.sum(value).over(before), F.lit(0)))
+
+    cand = hourly.withColumns({"_s": earlier(F.col("count")), "_q": earlier(F.col("count") * F.col("count"))})
+    cand = cand.where(F.col("count") >= min_count)
     n = float(window_hours)
     mean = F.col("_s") / n
     var = (F.col("_q") * F.lit(window_hours) - F.col("_s") * F.col("_s")) / F.lit(n * n)
