@@ -147,6 +147,19 @@ def test_benchmark_items_with_other_values_are_found(spark):
     assert contaminated_documents(docs, items.limit(0)).count() == 0
 
 
+def test_each_quote_of_an_item_counts_for_itself(spark):
+    text = "yesterday our friend {} bought {} apples at the market and then {} walked {} km home with all of them"
+    item = text.format("Maria", 12, "Maria", 5)
+    twice = "so the price of one ticket is 5 dollars on weekdays but the price of one ticket is 7 dollars on any holiday"
+    part = "yesterday our friend {} bought {} apples at the market today and then {} walked {} km home with all of them"
+    texts = [f"{item} or {text.format('Peter', 70, 'Peter', 9)}", f"{item} or our friend Anna bought 3 apples at the market", twice]
+    # A word put in leaves too few windows on either side of it; the two sides count together.
+    texts += [part.format("Peter", 70, "Peter", 9) + " or our friend Anna bought 3 apples at the market", part.format("Peter", 70, "Anna", 9)]
+    items = spark.createDataFrame([(7, item), (8, twice)], "item_id long, text string")
+    found = {(row["id"], row["item_id"], row["literal"]) for row in contaminated_documents(corpus(spark, texts), items).collect()}
+    assert found == {(0, 7, True), (1, 7, True), (2, 8, True), (3, 7, False)}
+
+
 def test_encoder_equals_the_library(tokenizer_dir):
     texts = [text or "" for text in ODD] + [" x  y", "it's  'S\r\n z", "é é", "12 345\n\n6 "]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):

@@ -1,8 +1,8 @@
 """Find benchmark items in documents, also with other numbers, names or units.
 
 Numbers, names and units become typed placeholders. Windows of the resulting templates are
-joined by hash. What stands in the places of an item's values must then be consistent: one
-value of the item always became the same one. Only DataFrame functions are used.
+joined by hash. What stands in the places of an item's values must then be consistent within a
+quote: one value of the item always became the same one. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -74,13 +74,32 @@ def n_plain(words: Column) -> Column:
     return F.size(F.filter(words, lambda word: ~marked(word)))
 
 
+def consistent(values: Column) -> Column:
+    """Whether each value of the item stands for one value only."""
+    return F.size(F.array_distinct(F.transform(values, lambda x: x["item_words"]))) == F.size(values)
+
+
+def with_others(part: Column, parts: Column) -> Column:
+    """A part of a quote with all others, the nearest first, whose values agree with it: words
+    put in or left out divide a quote into parts of different shifts."""
+
+    def add(quote: Column, other: Column) -> Column:
+        values = F.array_union(quote["values"], other["values"])
+        both = F.struct(quote["shift"].alias("shift"), F.array_union(quote["places"], other["places"]).alias("places"), values.alias("values"))
+        return F.when(consistent(values), both).otherwise(quote)
+
+    others = F.array_sort(F.transform(parts, lambda x: F.struct(F.abs(x["shift"] - part["shift"]).alias("distance"), x.alias("part"))))
+    return F.aggregate(others, part, lambda quote, other: add(quote, other["part"]))
+
+
 def contaminated_documents(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text"
 ) -> DataFrame:
     """Documents that hold a benchmark item, literally or with other values.
 
-    Returns ``id``, ``text_key``, ``item_id``, ``n_windows`` (distinct windows of the item that
-    the document has) and ``literal`` (all values are the item's own). Items of fewer than 8
+    Each place that quotes the item counts for itself; one with enough windows and consistent
+    values is enough. Returns ``id``, ``text_key``, ``item_id``, ``n_windows`` (distinct windows
+    of the item in the longest such quote) and ``literal`` (one has only the item's own values). Items of fewer than 8
     words, or with few words besides values, match nothing. Null texts are empty; rows of the
     same id and text count as one.
     """
@@ -101,10 +120,19 @@ def contaminated_documents(
 
     met = all_windows(found, WINDOW, "id", "text_key").join(windows, "hash")
     values = F.filter(F.arrays_zip("item_words", "words"), lambda x: marked(x["item_words"]))
-    matches = met.select("id", "text_key", "item_id", "item_at", values.alias("values")).groupBy("id", "text_key", "item_id").agg(
-        F.count_distinct("item_at").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")
+    # Where the item is quoted without a word more or less, all its windows are shifted alike.
+    parts = met.groupBy("id", "text_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.array_sort(F.collect_set("item_at")).alias("places"), F.array_sort(F.array_distinct(F.flatten(F.collect_set(values)))).alias("values")
     )
-    matches = matches.join(needed, "item_id").where("n_windows >= needed")
-    consistent = F.size(F.array_distinct(F.transform("values", lambda x: x["item_words"]))) == F.size("values")
-    literal = F.forall("values", lambda x: x["item_words"] == x["words"])
-    return matches.where(consistent).select("id", "text_key", "item_id", "n_windows", literal.alias("literal"))
+    parts = parts.where(consistent(F.col("values"))).groupBy("id", "text_key", "item_id", "places", "values").agg(F.min("shift").alias("shift"))
+    parts = parts.groupBy("id", "text_key", "item_id").agg(F.collect_list(F.struct("shift", "places", "values")).alias("parts"))
+    parts = parts.join(needed, "item_id").where(F.size(F.array_distinct(F.flatten("parts.places"))) >= F.col("needed"))
+
+    def enough(parts: Column) -> Column:
+        return F.filter(parts, lambda part: F.size(part["places"]) >= F.col("needed"))
+
+    quotes = F.when(F.size(enough(F.col("parts"))) > 0, enough(F.col("parts"))).otherwise(enough(F.transform("parts", lambda part: with_others(part, F.col("parts")))))
+    found = parts.select("id", "text_key", "item_id", quotes.alias("quotes")).where(F.size("quotes") > 0)
+    literal = F.exists("quotes", lambda quote: F.forall(quote["values"], lambda x: x["item_words"] == x["words"]))
+    n_windows = F.array_max(F.transform("quotes", lambda quote: F.size(quote["places"]))).cast("long")
+    return found.select("id", "text_key", "item_id", n_windows.alias("n_windows"), literal.alias("literal"))
