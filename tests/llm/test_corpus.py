@@ -7,10 +7,11 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wordtide.llm.cutting_stock import fill_patterns
-from wordtide.llm.decontamination import contaminated_documents
+from wordtide.llm.decontamination import contaminated_documents, marked, template_words
 from wordtide.llm.embedding_groups import similar_embeddings
 from wordtide.llm.minhash_forest import drop_near_duplicates, near_duplicates
 from wordtide.llm.packing import pack_documents
@@ -160,6 +161,22 @@ def test_each_quote_of_an_item_counts_for_itself(spark):
     assert found == {(0, 7, True), (1, 7, True), (2, 8, True), (3, 7, False)}
 
 
+def test_opening_names_and_fractions_are_values(spark):
+    names = "{} has 12 apples in her big basket. {} has 5 pears in his small bag. Who has more?"
+    slashes = "Add {} cup of sugar and stir. Then wait until {} and add {} cup of milk to it."
+    texts = [names.format("Anna", "John"), slashes.format("2/3", "12/05/2021", "1/8"), "So: " + names.format("Maria", "Peter")]
+    items = spark.createDataFrame([(7, names.format("Maria", "Peter")), (8, slashes.format("3/4", "7/11/2020", "1/2"))], "item_id long, text string")
+    found = {(row["id"], row["item_id"], row["literal"]) for row in contaminated_documents(corpus(spark, texts), items).collect()}
+    assert found == {(0, 7, False), (1, 8, False), (2, 7, True)}
+
+
+def test_both_kinds_of_template_are_alike(spark):
+    texts = ["Maria's 4th e-mail to McDonald, x12 and covid19", "3/4 cup, 12/05/2021; 1,5 km or 5km/h", "It's 10:30. Jean-Paul ran 3.5 miles", "and/or 1/x 7 m2 \"Ana\" (Bob)"]
+    full = F.transform(template_words(F.col("text"), values=True), lambda word: F.when(marked(word), F.substring(word, 1, 1)).otherwise(word))
+    for row in corpus(spark, texts).select(full.alias("full"), template_words(F.col("text"), values=False).alias("short")).collect():
+        assert row["full"] == row["short"]
+
+
 def test_encoder_equals_the_library(tokenizer_dir):
     texts = [text or "" for text in ODD] + [" x  y", "it's  'S\r\n z", "é é", "12 345\n\n6 "]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):

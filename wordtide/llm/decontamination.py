@@ -27,10 +27,18 @@ UNITS = (
     "ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month months year years "
     "dollar dollars cent cents euro euros percent degrees meter meters metre metres kilometer kilometers kilometre kilometres"
 ).split()
-# A capitalised word within a sentence; a number, with a unit after it or without.
-NAME_PATTERN = r"(?<=[\p{L}\p{N},;] )(\p{Lu}\p{Ll}+)"
-UNIT_PATTERN = r"(\d+(?:[.,:/]\d+)*) ?(" + "|".join(sorted(UNITS, reverse=True)) + r")\b"
-NUMBER_PATTERN = r"(?<![\d" + NUMBER + r"])(\d+(?:[.,:/]\d+)*)"
+# Words that often open a sentence; any other capitalised word counts as a name.
+OPENERS = (
+    "About After All Also Although An And Another Any Are As At Because Before Both But By Can Could Did Do Does During Each Either Every "
+    "Few Finally First For From Given Had Has Have He Her Here His How However If In Is It Its Last Later Let Many More Most My Next No Not Now "
+    "Of On Once One Only Or Other Our Out Over She Should Since So Some Such Suppose Than That The Their Then There These They This Those "
+    "Three Through To Two Under Until Up Was We Were What When Where Whether Which While Who Whose Why With Without Would Yet You Your"
+).split()
+NAME_PATTERN = r"(?<![\p{L}\p{N}'’])(?!(?:" + "|".join(OPENERS) + r")(?!\p{L}))(\p{Lu}\p{Ll}+)"
+# A number is one word, also a fraction or a date: its slashes become another sign before texts are split at them.
+SLASH = "\u0004"
+NUMBER_PATTERN = r"(\d+(?:[.,:/" + SLASH + r"]\d+)*)"
+UNIT_PATTERN = "(" + NUMBER + r"[\d.,:" + SLASH + "]*) ?(" + "|".join(sorted(UNITS, reverse=True)) + r")\b"
 BREAKS, PUNCTUATION = "\n\t\r-/|", ".,:;!?\"'()[]{}*#$%&_=+~^`<>@\\"
 
 
@@ -38,10 +46,14 @@ def template_words(text: Column, values: bool) -> Column:
     """The words of a text in lower case without punctuation, with a typed mark in place of
     each name, number and unit; with ``values``, what it stands for follows the mark."""
     kept = ("$1", "$2") if values else ("", "")
+    if values:
+        text = F.regexp_replace(text, r"(?<=\d)/(?=\d)", SLASH)
     text = F.regexp_replace(text, NAME_PATTERN, NAME + kept[0])
-    text = F.regexp_replace(text, UNIT_PATTERN, f"{NUMBER}{kept[0]} {UNIT}{kept[1]}")
-    text = F.regexp_replace(text, NUMBER_PATTERN, NUMBER + kept[0])
+    text = F.regexp_replace(text, NUMBER_PATTERN, f" {NUMBER}{kept[0]}")
+    text = F.regexp_replace(text, UNIT_PATTERN, f"$1 {UNIT}{kept[1]}")
     text = F.translate(F.lower(text), BREAKS + PUNCTUATION, " " * len(BREAKS))
+    if not values:  # What is joined to a value, as in "Maria's" or "4th", belongs to it.
+        text = F.regexp_replace(text, f"([{NAME}{NUMBER}{UNIT}])[^ ]+", "$1")
     return F.array_remove(F.split(text, " "), "")
 
 
