@@ -116,6 +116,15 @@ def test_passages_and_sentences_are_cut_once(spark):
         assert find(docs.limit(0)).count() == 0
 
 
+def test_short_last_sentences_of_a_repeat_are_cut(spark):
+    rng = random.Random(9)
+    passage = " ".join(sentence(rng, n) for n in (20, 20, 1, 2))
+    own = [sentence(rng, 18) for _ in range(3)]
+    docs = corpus(spark, [passage, passage, f"{own[0]} {passage} {own[1]} {own[2]}"])
+    found = {row["doc_id"]: row["text"] for row in remove_spans(docs, repeated_sentences(docs)).collect()}
+    assert found == {0: passage, 1: "", 2: f"{own[0]}  {own[1]} {own[2]}"}
+
+
 def test_long_passages_equal_brute_force(spark):
     rng = random.Random(8)
     pool = [sentence(rng, 70).lower() for _ in range(6)]

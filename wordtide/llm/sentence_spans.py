@@ -1,5 +1,5 @@
-"""Repeated runs of sentences: every run of several consecutive sentences is hashed, and
-the sentences of all but its first occurrence are reported."""
+"""Repeated runs of sentences: the shortest runs of several consecutive sentences that begin or
+end at each sentence are hashed, and the sentences of all but their first occurrence are reported."""
 
 from __future__ import annotations
 
@@ -16,8 +16,9 @@ from wordtide.llm.words import BASE, hash_words, mix, small_batches
 
 
 def sentence_runs(docs: DataFrame, sentences: int, min_words: int) -> DataFrame:
-    """``id``, ``text_key``, ``start``, ``end`` and ``run`` (a hash) of every run: from each
-    sentence on, the fewest sentences, ``sentences`` at least, that have ``min_words`` words."""
+    """``id``, ``text_key``, ``start``, ``end`` and ``run`` (a hash) of the shortest runs from each
+    sentence on and up to each sentence that have ``sentences`` sentences and ``min_words`` words
+    at least. Those within a longer run cover all of it, to both its ends."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -30,11 +31,15 @@ def sentence_runs(docs: DataFrame, sentences: int, min_words: int) -> DataFrame:
             stops = np.isin(words.data[words.ends - 1], list(b".!?")) | np.r_[line[1:] != line[:-1], True] | np.r_[owner[1:] != owner[:-1], True]
             ends = np.flatnonzero(stops) + 1
             begins = np.r_[0, ends[:-1]]
-            last = np.maximum(np.searchsorted(ends, begins + min_words), np.arange(len(ends)) + sentences - 1)
-            whole = np.flatnonzero(last < len(ends))
-            whole = whole[owner[begins[whole]] == owner[ends[last[whole]] - 1]]
-            first_word, after = begins[whole], ends[last[whole]]
-            hashes = np.zeros(len(whole), np.uint64)
+            n, at = len(ends), np.arange(len(ends))
+            last = np.maximum(np.searchsorted(ends, begins + min_words), at + sentences - 1)
+            first = np.minimum(np.searchsorted(begins, ends - min_words, side="right") - 1, at - sentences + 1)
+            pairs = np.r_[at[last < n] * n + last[last < n], first[first >= 0] * n + at[first >= 0]]
+            first, last = np.divmod(np.unique(pairs), n)
+            first_word, after = begins[first], ends[last]
+            whole = owner[first_word] == owner[after - 1]
+            first_word, after = first_word[whole], after[whole]
+            hashes = np.zeros(len(after), np.uint64)
             for k in range(int((after - first_word).max(initial=0))):
                 inside = np.flatnonzero(first_word + k < after)
                 hashes[inside] = hashes[inside] * BASE + words.hashes[first_word[inside] + k]
