@@ -125,10 +125,7 @@ def test_short_last_sentences_of_a_repeat_are_cut(spark):
     assert found == {0: passage, 1: "", 2: f"{own[0]}  {own[1]} {own[2]}"}
 
 
-def test_long_passages_equal_brute_force(spark):
-    rng = random.Random(8)
-    pool = [sentence(rng, 70).lower() for _ in range(6)]
-    texts = [" ".join(part for _ in range(3) for part in (sentence(rng, rng.randint(3, 40)), rng.choice(pool))) for _ in range(25)]
+def check_passages(spark, texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):
         words = text.lower().split()
@@ -146,6 +143,23 @@ def test_long_passages_equal_brute_force(spark):
     assert found == want
 
 
+def test_long_passages_equal_brute_force(spark):
+    rng = random.Random(8)
+    pool = [sentence(rng, 70).lower() for _ in range(6)]
+    texts = [" ".join(part for _ in range(3) for part in (sentence(rng, rng.randint(3, 40)), rng.choice(pool))) for _ in range(25)]
+    check_passages(spark, texts)
+
+
+def test_passages_after_a_shorter_copy_equal_brute_force(spark):
+    rng = random.Random(10)
+    texts = []
+    for size in range(50, 74):
+        words = sentence(rng, size).lower().split()
+        parts = [words[: rng.randint(30, 49)], words[-rng.randint(30, 49) :], words, words, words]
+        texts += [" ".join([sentence(rng, 20), *part, sentence(rng, 20)]) for part in parts]
+    check_passages(spark, texts)
+
+
 def test_benchmark_items_with_other_values_are_found(spark):
     text = "Yesterday our friend {} bought {} apples at the market and then {} walked {} km home with all of them."
     item = text.format("Maria", 12, "Maria", 5)

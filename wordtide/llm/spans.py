@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +18,22 @@ def merged_spans(spans: DataFrame) -> DataFrame:
     ``end`` and ``first_id``, the smallest of theirs."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([(name, pa.int64()) for name in ("id", "text_key", "start", "end", "first_id")])
         for batch in batches:
-            out = []
-            for doc_id, key, own in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                last = None
-                for span in own:
-                    if last and span["start"] <= last[3]:
-                        last[3] = max(last[3], span["end"])
-                        last[4] = min(last[4], span["first_id"], key=lambda x: (x is None, x))
-                    else:
-                        last = [doc_id, key, span["start"], span["end"], span["first_id"]]
-                        out.append(last)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)] if out else [pa.array([], pa.int64())] * 5, schema=schema)
+            lists = batch.column("spans")
+            row, spans = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy()), lists.flatten()
+            if not len(row):
+                continue
+            start, end, first = (spans.field(name) for name in ("start", "end", "first_id"))
+            start, far = start.to_numpy(), row << 32  # no text has as many bytes
+            reach = np.maximum.accumulate(end.to_numpy() + far) - far
+            begin = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (start[1:] > reach[:-1])])
+            known = np.logical_and.reduceat(first.is_valid().to_numpy(zero_copy_only=False), begin)
+            ids = np.minimum.reduceat(first.fill_null(0).to_numpy(), begin)
+            text = pa.array(row[begin])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(text), batch.column("text_key").take(text), pa.array(start[begin]), pa.array(reach[np.r_[begin[1:], len(row)] - 1]), pa.array(ids, mask=~known)],
+                ["id", "text_key", "start", "end", "first_id"],
+            )
 
     grouped = spans.groupBy("id", "text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "first_id"))).alias("spans"))
     return grouped.mapInArrow(merge, "id long, text_key long, start long, end long, first_id long")

@@ -1,10 +1,9 @@
-"""Repeated passages by a sparse suffix array.
+"""Repeated passages by a suffix array of the places that may repeat.
 
-Only suffixes that begin at minimisers are kept: the word groups with the lowest hash of
-each window, which two texts choose alike wherever they are equal. Suffixes are brought
-together by their first words; those that begin alike are neighbours, and each is compared with
-the first of them. Chains of such suffixes are then extended word by word to the left and
-right.
+First, only suffixes that begin at minimisers are looked at: the word groups with the lowest
+hash of each window, which two texts choose alike wherever they are equal. Around those whose
+first words occur elsewhere too, the suffixes of all words are sorted by a hash of as many words
+as a passage has, and each is compared with its neighbour.
 """
 
 from __future__ import annotations
@@ -19,15 +18,12 @@ from pyspark.sql import functions as F
 
 from wordtide.llm.spans import merged_spans
 from wordtide.llm.tables import WorkTables, keyed, same_row
-from wordtide.llm.words import Words, hash_runs, hash_words, small_batches
+from wordtide.llm.words import hash_runs, hash_words, small_batches
 
 GRAM = 5
 WINDOW = 20
 # A passage of 50 words has a minimiser among its first 20, and so these words after it.
 PREFIX = 30
-# A passage of 50 words has 20 or more around the 30 that are known to be equal, and the next
-# suffix retained begins at most 20 words away.
-CONTEXT = 32
 MIN_WORDS = 50
 
 
@@ -70,98 +66,67 @@ def suffixes(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(retain, "id long, text_key long, word int, prefix long")
 
 
-def of_lists(lists: pa.ListArray) -> tuple[np.ndarray, pa.StructArray]:
-    """All structs of a column of lists, and the row of each."""
+def of_lists(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    """All values of a column of lists, and the row of each."""
     return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy()), lists.flatten()
 
 
-def numbers(structs: pa.StructArray, *names: str) -> list[np.ndarray]:
-    return [structs.field(name).to_numpy().astype(np.int64) for name in names]
+def suffixes_around(docs: DataFrame, places: DataFrame, n: int) -> DataFrame:
+    """``start``, ``end`` and ``run`` (a hash) of the ``n`` words from each word on that has one
+    of the ``places`` among the next ones."""
 
-
-def chains(pairs: DataFrame) -> DataFrame:
-    """Join suffixes of a text that match the same other text at the same distance: words
-    ``begin`` to ``stop`` - 1 equal those of (``first_id``, ``first_key``) from ``first_begin`` on."""
-    schema = "id long, text_key long, begin int, stop int, first_id long, first_key long, first_begin int"
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, own = of_lists(batch.column("own"))
-            word, key, first_word = numbers(own, "word", "first_key", "first_word")
-            order = np.lexsort((word, first_word - word, key, row))
-            row, word, key, first_word = (x[order] for x in (row, word, key, first_word))
-            new = np.ones(len(row) + 1, bool)
-            new[1:-1] = (np.diff(row) != 0) | (np.diff(key) != 0) | (np.diff(first_word - word) != 0) | (np.diff(word) > PREFIX)
-            begin, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
-            text = pa.array(row[begin])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(text), batch.column("text_key").take(text), pa.array(word[begin], pa.int32()), pa.array(word[last] + PREFIX, pa.int32()),
-                 own.field("first_id").take(pa.array(order[begin])), pa.array(key[begin]), pa.array(first_word[begin], pa.int32())],
-                ["id", "text_key", "begin", "stop", "first_id", "first_key", "first_begin"],
-            )
-
-    own = F.struct("word", F.col("first.id").alias("first_id"), F.col("first.text_key").alias("first_key"), F.col("first.word").alias("first_word"))
-    return pairs.groupBy("id", "text_key").agg(F.collect_set(own).alias("own")).mapInArrow(join, schema)
-
-
-def surroundings(words: Words, text: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """32 bits of the hash of each word before ``begin``, the nearest first, then of each from
-    ``stop`` on; 0 beyond the text. One row per place."""
-    hashes = np.append(words.hashes.astype(np.uint32), np.uint32(0))
-    steps = np.arange(CONTEXT)
-    left, right = begin[:, None] - 1 - steps, stop[:, None] + steps
-    left[left < words.first[text][:, None]] = -1
-    right[right >= words.first[text + 1][:, None]] = -1
-    return hashes[np.hstack([left, right])]
-
-
-def with_places(docs: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
-    """The texts that have places, with the set of these."""
-    places = places.groupBy("id", "text_key").agg(F.collect_set(F.struct(*columns)).alias("places"))
-    return docs.join(places, same_row(docs, places)).select(docs["id"], docs["text_key"], "text", "places")
-
-
-def contexts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``around``: the words around ``begin`` and ``stop`` of each place."""
-
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             words = hash_words(batch.column("text"))
             text, own = of_lists(batch.column("places"))
-            begin, stop = numbers(own, "begin", "stop")
-            around = surroundings(words, text, words.first[text] + begin, words.first[text] + stop)
+            place = words.first[text] + own.to_numpy()
+            size = len(words.hashes) + 1
+            near = np.bincount(np.maximum(place - WINDOW + 1, 0), minlength=size) - np.bincount(place + 1, minlength=size)
+            at = words.runs(n)
+            at = at[np.cumsum(near)[at] > 0]
+            owner = np.searchsorted(words.first, at, side="right") - 1
+            take, base = pa.array(owner), words.offsets[owner]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("text_key").take(pa.array(text)), own.field("begin"), own.field("stop"), pa.array([row.tobytes() for row in around], pa.binary())],
-                ["text_key", "begin", "stop", "around"],
+                [pa.array(hash_runs(words.hashes, at, n).view(np.int64)), batch.column("id").take(take), batch.column("text_key").take(take),
+                 pa.array(words.starts[at] - base), pa.array(words.ends[at + n - 1] - base)],
+                ["run", "id", "text_key", "start", "end"],
             )
 
-    found = with_places(docs, places, "begin", "stop").mapInArrow(look, "text_key long, begin int, stop int, around binary")
-    return found.groupBy("text_key", "begin", "stop").agg(F.first("around").alias("around"))
+    places = places.groupBy("id", "text_key").agg(F.collect_set("word").alias("places"))
+    found = docs.join(places, same_row(docs, places)).select(docs["id"], docs["text_key"], "text", "places")
+    return found.mapInArrow(expand, "run long, id long, text_key long, start long, end long")
 
 
-def extended(docs: DataFrame, matches: DataFrame, min_words: int) -> DataFrame:
-    """Extend each chain while the words around it are equal in both texts."""
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            words = hash_words(batch.column("text"))
-            text, own = of_lists(batch.column("places"))
-            begin, stop = (words.first[text] + x for x in numbers(own, "begin", "stop"))
-            other = np.frombuffer(b"".join(own.field("around").to_pylist()), np.uint32).reshape(-1, 2 * CONTEXT)
-            around = surroundings(words, text, begin, stop)
-            equal = (around == other) & (around != 0)
-            left, right = (np.logical_and.accumulate(side, axis=1).sum(axis=1) for side in (equal[:, :CONTEXT], equal[:, CONTEXT:]))
-            begin, stop = begin - left, stop + right
-            found = np.flatnonzero(stop - begin >= min_words)
-            text, base = pa.array(text[found]), words.offsets[text[found]]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(text), batch.column("text_key").take(text), pa.array(words.starts[begin[found]] - base),
-                 pa.array(words.ends[stop[found] - 1] - base), own.field("first_id").take(pa.array(found))],
-                ["id", "text_key", "start", "end", "first_id"],
-            )
+def compared(runs: DataFrame) -> DataFrame:
+    """Sort suffixes and compare neighbours: those equal to an earlier one of their partition,
+    with its ``first_id``, and as ``edge`` the first of the runs that other partitions may share."""
+    order = ["run", "id", "text_key", "start"]
 
-    found = with_places(docs, matches, "begin", "stop", "first_id", "around")
-    return found.mapInArrow(extend, "id long, text_key long, start long, end long, first_id long")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            begin = head is None
+            if not begin:
+                batch = pa.Table.from_batches([head, batch]).combine_chunks().to_batches()[0]
+            run = batch.column("run").to_numpy()
+            at = np.arange(len(run))
+            first = np.maximum.accumulate(np.where(np.r_[True, run[1:] != run[:-1]], at, 0))
+            later = at[first != at]
+            if begin:
+                yield with_first(batch.slice(0, 1), batch.slice(0, 1), True)
+            yield with_first(batch.take(pa.array(later)), batch.take(pa.array(first[later])), False)
+            head = batch.take(pa.array(first[-1:]))
+        if head is not None:
+            yield with_first(head, head, True)
+
+    def with_first(rows: pa.RecordBatch, first: pa.RecordBatch, edge: bool) -> pa.RecordBatch:
+        columns = [*rows.columns, *(first.column(name) for name in order[1:]), pa.array(np.full(rows.num_rows, edge))]
+        return pa.RecordBatch.from_arrays(columns, [*rows.schema.names, "first_id", "first_key", "first_start", "edge"])
+
+    schema = "run long, id long, text_key long, start long, end long, first_id long, first_key long, first_start long, edge boolean"
+    return runs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, schema)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -180,15 +145,15 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str =
     place = F.struct("id", "text_key", "word")
     repeated = kept.groupBy("prefix").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     # As tables of their own, the sides of a join are split where one key has very many rows.
-    repeated = work.save(repeated.select("prefix", "first"), "repeated")
-    pairs = kept.join(repeated, "prefix").where(~place.eqNullSafe(F.col("first")))
-    found = work.save(chains(pairs), "chains")
+    repeated = work.save(repeated.select("prefix"), "repeated")
+    runs = work.save(suffixes_around(docs, kept.join(repeated, "prefix"), min_words), "runs")
     work.drop("suffixes")
     work.drop("repeated")
-    first_stop = F.col("first_begin") + F.col("stop") - F.col("begin")
-    found = found.withColumn("first_stop", first_stop)
-    places = found.select(F.col("first_id").alias("id"), F.col("first_key").alias("text_key"), F.col("first_begin").alias("begin"), F.col("first_stop").alias("stop"))
-    around = work.save(contexts(docs, places), "contexts")
-    around = around.select(F.col("text_key").alias("first_key"), F.col("begin").alias("first_begin"), F.col("stop").alias("first_stop"), "around")
-    matches = found.join(around, ["first_key", "first_begin", "first_stop"])
-    return merged_spans(extended(docs, matches, min_words))
+    found = work.save(compared(runs), "compared")
+    work.drop("runs")
+    # A run that goes on in the next partition begins in an earlier one: two rows a partition tell where.
+    place, own = F.struct("id", "text_key", "start"), F.struct(F.col("first_id").alias("id"), F.col("first_key").alias("text_key"), F.col("first_start").alias("start"))
+    edges = found.where("edge").groupBy("run").agg(F.min(place).alias("first"))
+    found = found.join(F.broadcast(edges), "run", "left").withColumn("first", F.coalesce("first", own))
+    later = found.where(~place.eqNullSafe(F.col("first")))
+    return merged_spans(later.select("id", "text_key", "start", "end", F.col("first.id").alias("first_id")))
