@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,7 +20,7 @@ from wordtide.llm.quality import fit_quality, keep_good, score_quality
 from wordtide.llm.sentence_spans import repeated_sentences
 from wordtide.llm.spans import remove_spans
 from wordtide.llm.suffix_spans import repeated_passages
-from wordtide.llm.token_shards import read_token_shards, write_token_shards
+from wordtide.llm.token_shards import SequenceFile, read_token_shards, write_token_shards
 from wordtide.llm.tokens import read_vocabulary, text_encoder
 from wordtide.llm.toxicity import fit_toxicity, score_toxicity
 from wordtide.llm.url_filter import judge_urls
@@ -27,6 +28,7 @@ from wordtide.llm.url_filter import judge_urls
 # Extra columns whose names the operators use inside.
 SCHEMA = "doc_id long, text string, id string, text_key int, component_id string"
 ODD = [None, "", " \n\t ", "one", "two words", "x" * 70_000, "a  b \n c ", "café ÀB c　d", "tail space ", "<|endoftext|> 3 \0 4"]
+ODD += ["a\nb", "a\n\nb", "a \nb,c.", "é\nb ć ́x", "a  b,  c　 d", "it's 12's 'll\n'll?!", "a\rb\r\nc d\x1f e", "日本 語\n日", "a\x7f\nb"]
 
 
 def sentence(rng, n=12):
@@ -204,8 +206,10 @@ def test_encoder_equals_the_library(tokenizer_dir):
     texts = [text or "" for text in ODD] + [" x  y", "it's  'S\r\n z", "é é", "12 345\n\n6 "]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder = text_encoder(read_vocabulary(os.path.join(tokenizer_dir, name)))
-        for text, ids in zip(texts, encoder.texts(texts), strict=True):
-            assert np.frombuffer(ids, encoder.dtype).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        tokens = encoder.column(pa.array(texts))
+        for i, text in enumerate(texts):
+            own = tokens.ids[tokens.cuts[i] : tokens.cuts[i + 1]]
+            assert own.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def encoded(tokenizer_dir, name, texts, end):
@@ -224,6 +228,22 @@ def test_token_shards_round_trip(spark, tokenizer_dir, tmp_path):
     assert read_token_shards(spark, f"file://{tmp_path}/none").count() == 0
 
 
+def test_sequences_are_read_by_number(spark, tokenizer_dir, tmp_path):
+    texts = [" ".join(["word"] * n) for n in (5000, 0, 3, 40_000)]
+    write_token_shards(corpus(spark, texts).coalesce(1), read_vocabulary(os.path.join(tokenizer_dir, "byte_bpe_50k.json")), f"file://{tmp_path}/shards", end_id=2, length=64)
+    want = [i for ids in encoded(tokenizer_dir, "byte_bpe_50k.json", texts, 2) for i in ids]
+    got = []
+    for shard in spark.read.parquet(f"file://{tmp_path}/shards/manifest").orderBy("shard").collect():
+        sequences = SequenceFile(f"{tmp_path}/shards/{shard['file']}.arrow")
+        assert len(sequences) == -(-shard["n_tokens"] // 64)
+        for i in reversed(range(len(sequences))):
+            ids, mask = sequences[i]
+            assert not ids.flags.owndata and not mask.flags.owndata and len(ids) == len(mask) == 64
+        parts = [sequences[i] for i in range(len(sequences))]
+        got += [int(i) for ids, mask in parts for i in ids[mask]]
+    assert got == want
+
+
 def test_packing_places_every_token_once(spark, tokenizer_dir):
     rng = random.Random(4)
     texts = [*ODD, *(" ".join(sentence(rng) for _ in range(rng.randint(1, 12))) for _ in range(150))]

@@ -31,11 +31,9 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(vocabulary)
-        end = np.array([end_id], encoder.dtype).tobytes()
         for batch in small_batches(batches, "text"):
-            ids = [text + end for text in encoder.texts(batch.column("text").to_pylist())]
-            sizes = pa.array([len(text) // encoder.dtype.itemsize for text in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), sizes, pa.array(ids, pa.binary())], ["id", "n_tokens", "ids"])
+            tokens = encoder.column(batch.column("text")).ended_by(end_id)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(tokens.cuts)), tokens.binary()], ["id", "n_tokens", "ids"])
 
     return docs.select("id", "text").mapInArrow(encode, "id long, n_tokens long, ids binary")
 

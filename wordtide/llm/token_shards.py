@@ -2,9 +2,10 @@
 
 A shard holds the ids of consecutive documents without gaps, cut into sequences of one
 length: ``ids`` (fixed-size lists of 16- or 32-bit ids) and ``mask`` (fixed-size lists of
-booleans, false for the padding after the shard's last id). All record batches but the
-last have the same number of sequences, so sequence i is found by division, and a
-memory-mapped file gives it without copying. A second file beside each shard lists its
+bytes, 1 for an id and 0 for the padding after the shard's last one). A shard has two different
+masks at most, so the column is dictionary-encoded. All record batches but the
+last have the same number of sequences, so sequence i is found by division;
+``SequenceFile`` gives it from a memory-mapped file without copying. A second file beside each shard lists its
 documents: ``id``, ``start`` within the shard and ``n_tokens``. The folder ``manifest``
 names the files of all shards in order; files that a lost task left are not in it.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.llm.tables import keyed
-from wordtide.llm.tokens import text_encoder
+from wordtide.llm.tokens import Tokens, text_encoder
 from wordtide.llm.words import small_batches
 
 BATCH_SEQUENCES = 256
@@ -37,22 +38,21 @@ class ShardWriter:
         self.system.create_dir(root, recursive=True)
         self.length, self.dtype = length, dtype
         self.schema = pa.schema(
-            [("ids", pa.list_(pa.from_numpy_dtype(dtype), length)), ("mask", pa.list_(pa.bool_(), length))]
+            [("ids", pa.list_(pa.from_numpy_dtype(dtype), length)), ("mask", pa.dictionary(pa.int8(), pa.list_(pa.uint8(), length)))]
         )
         self.index_schema = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
         self.streams = [self.system.open_output_stream(f"{root}/{file}{end}") for end in (".arrow", ".documents.arrow")]
-        self.sequences = pa.ipc.new_file(self.streams[0], self.schema)
+        self.sequences = pa.ipc.new_file(self.streams[0], self.schema, options=pa.ipc.IpcWriteOptions(emit_dictionary_deltas=True))
         self.index = pa.ipc.new_file(self.streams[1], self.index_schema)
         self.waiting, self.n_waiting, self.n_tokens, self.n_documents = [], 0, 0, 0
 
-    def add(self, ids: list, texts: list[np.ndarray]) -> None:
-        sizes = np.array([len(text) for text in texts], np.int64)
-        starts = self.n_tokens + np.cumsum(sizes) - sizes
-        self.index.write_batch(pa.record_batch([pa.array(ids, pa.int64()), starts, sizes], schema=self.index_schema))
-        self.waiting += texts
+    def add(self, ids: pa.Array, tokens: Tokens) -> None:
+        starts, sizes = self.n_tokens + tokens.cuts[:-1], np.diff(tokens.cuts)
+        self.index.write_batch(pa.record_batch([ids, starts, sizes], schema=self.index_schema))
+        self.waiting.append(tokens.ids)
         self.n_documents += len(ids)
-        self.n_tokens += int(sizes.sum())
-        self.n_waiting += int(sizes.sum())
+        self.n_tokens += len(tokens.ids)
+        self.n_waiting += len(tokens.ids)
         if self.n_waiting >= self.length * BATCH_SEQUENCES:
             self.flush(self.length * BATCH_SEQUENCES)
 
@@ -64,9 +64,12 @@ class ShardWriter:
         self.waiting, self.n_waiting = [tokens[whole:].copy()], len(tokens) - whole
 
     def write(self, tokens: np.ndarray, n_used: int) -> None:
-        mask = np.arange(len(tokens)) < n_used
-        columns = [pa.FixedSizeListArray.from_arrays(pa.array(values), self.length) for values in (tokens, mask)]
-        self.sequences.write_batch(pa.record_batch(columns, schema=self.schema))
+        full = n_used // self.length
+        masks = np.ones(self.length * (1 if n_used == len(tokens) else 2), np.uint8)
+        masks[self.length + n_used % self.length :] = 0
+        ids, masks = (pa.FixedSizeListArray.from_arrays(pa.array(values), self.length) for values in (tokens, masks))
+        which = pa.array((np.arange(len(ids)) >= full).astype(np.int8))
+        self.sequences.write_batch(pa.record_batch([ids, pa.DictionaryArray.from_arrays(which, masks)], schema=self.schema))
 
     def close(self) -> None:
         if self.n_waiting:
@@ -91,11 +94,9 @@ def write_token_shards(
         encoder, writer = text_encoder(vocabulary), None
         shard = TaskContext.get().partitionId()
         file = f"shard-{shard:06d}-{uuid.uuid4().hex}"
-        end = np.array([end_id], encoder.dtype).tobytes()
         for batch in small_batches(batches, "text"):
             writer = writer or ShardWriter(folder, file, encoder.dtype, length)
-            texts = encoder.texts(batch.column("text").to_pylist())
-            writer.add(batch.column("id").to_pylist(), [np.frombuffer(text + end, encoder.dtype) for text in texts])
+            writer.add(batch.column("id"), encoder.column(batch.column("text")).ended_by(end_id))
         if writer:
             writer.close()
             rows = [{"shard": shard, "file": file, "n_documents": writer.n_documents, "n_tokens": writer.n_tokens}]
@@ -107,6 +108,27 @@ def write_token_shards(
     ordered.select("id", "text").mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
 
 
+class SequenceFile:
+    """The sequences of one shard by number, read from a local or mounted file as they are needed."""
+
+    def __init__(self, path: str):
+        self.file = pa.ipc.open_file(pa.memory_map(path))
+        self.per_batch = self.file.get_batch(0).num_rows if self.file.num_record_batches else 0
+
+    def __len__(self) -> int:
+        last = self.file.num_record_batches - 1
+        return last * self.per_batch + self.file.get_batch(last).num_rows if last >= 0 else 0
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """Views of the ids and the mask (true for ids, false for padding) of sequence ``i``."""
+        if not 0 <= i < len(self):
+            raise IndexError(i)
+        batch = self.file.get_batch(i // self.per_batch)
+        ids, masks = batch.columns
+        mask = masks.dictionary[masks.indices[i % self.per_batch].as_py()]
+        return ids[i % self.per_batch].values.to_numpy(), mask.values.to_numpy().view(bool)
+
+
 def documents_of_shard(system: fs.FileSystem, path: str) -> Iterator[tuple[int | None, int, np.ndarray]]:
     """Each document of a shard: id, start and ids, read batch by batch."""
     with system.open_input_file(f"{path}.arrow") as data, system.open_input_file(f"{path}.documents.arrow") as index:

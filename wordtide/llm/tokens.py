@@ -1,94 +1,131 @@
-"""Token ids of whole texts, encoding each distinct word once.
+"""Token ids of whole text columns, encoding each distinct part of the texts once.
 
 The byte-level and word-level vocabularies split a text into words before they merge
-bytes, and always begin a new word at a space that a visible character follows. A text is
-cut there, and the ids of each part are looked up; all parts of a batch that are new are
-encoded by the tokenizers library in one call. Plain words are told apart by the
-tokens that only begin or only end a word, all other parts by a marker between them. The
-result equals encoding every text as a whole.
+bytes, and always begin a new word where a space or line break follows a visible
+character. A column of texts is cut there, its parts are dictionary-encoded, and the ids of
+all texts are gathered from those of the distinct parts. Parts that are new to a process go
+to the tokenizers library in one call. The result equals encoding every text as a whole.
 """
 
 from __future__ import annotations
 
-import re
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-CACHED_PARTS = 600_000
-MARK = "\0"
-WORD_SPACE = re.compile(r" (?=\S)")
-OTHER_SPACE = re.compile(r" (?:\s|\Z)")
+from wordtide.llm.words import text_bytes
+
+CACHED_PARTS = 1_000_000
+JOINED_PARTS = 100
+SPACE, BREAK = ord(" "), ord("\n")
+# White space beyond ASCII ends in bytes of 0x80 or more, with one of these before.
+BEFORE_ODD_SPACE = [0xC2, 0x80, 0x81, 0x9A]
+CLOSING = np.isin(np.arange(256), list(b".,;:!?)]%$#"))
+
+
+@dataclass
+class Tokens:
+    """The ids of several texts, one after another; text i has those from ``cuts[i]`` to ``cuts[i + 1]`` - 1."""
+
+    ids: np.ndarray
+    cuts: np.ndarray
+
+    def ended_by(self, end_id: int) -> Tokens:
+        """The same with ``end_id`` after each text."""
+        return Tokens(np.insert(self.ids, self.cuts[1:], end_id), self.cuts + np.arange(len(self.cuts)))
+
+    def binary(self) -> pa.Array:
+        """A binary value per text."""
+        size = self.ids.dtype.itemsize
+        return pa.Array.from_buffers(
+            pa.large_binary(), len(self.cuts) - 1, [None, pa.py_buffer(self.cuts * size), pa.py_buffer(np.ascontiguousarray(self.ids))]
+        ).cast(pa.binary())
+
+
+def part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Byte positions at which a word begins for sure: the texts' own starts, and spaces and
+    line breaks behind a visible character. What follows a single line break begins one too, and
+    so does closing punctuation after a letter."""
+    ascii_visible = (data > SPACE) & (data < 0x7F)
+    visible = ascii_visible.copy()
+    odd_before = np.isin(data[:-1], BEFORE_ODD_SPACE)
+    visible[1:] |= (data[1:] >= 0x80) & ~odd_before
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = visible[:-1] & ((data[1:] == SPACE) | (data[1:] == BREAK))
+    begins[2:-1] |= visible[:-2] & (data[1:-1] == BREAK) & ascii_visible[2:]
+    letter = ((data | 32) >= ord("a")) & ((data | 32) <= ord("z"))
+    begins[1:-1] |= letter[:-1] & CLOSING[data[1:]]
+    begins[offsets] = True
+    begins[-1] = False
+    return np.flatnonzero(begins)
 
 
 class TextEncoder:
-    """Encodes texts to little-endian ids of 16 bits, or 32 for a larger vocabulary."""
+    """Encodes texts to little-endian ids of 16 bits, or 32 for a larger vocabulary. With
+    ``plain``, the strings of special tokens in a text are ordinary text."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, plain: bool = False):
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = plain
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-        tokens = self.tokenizer.get_vocab()
-        self.ends_word, self.begins_word = np.zeros((2, max(tokens.values()) + 1), bool)
-        self.ends_word[[i for token, i in tokens.items() if token.endswith("</w>")]] = True
-        self.begins_word[[i for token, i in tokens.items() if token.startswith("\u0120")]] = True  # a space, as bytes are spelled
-        self.mark = self.encode(" " + MARK)
-
-    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids by the library alone. A call costs as much as hundreds of words, so give it many texts."""
-        return [np.array(found.ids, self.dtype) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # What tells joined parts apart: one token that no part with ordinary characters holds.
+        self.mark = next(mark for mark in ("\n", " \0 ") if len(self.encode([f"a{mark}b"])[0]) == 3)
+        self.mark_id = self.encode([f"a{self.mark}b"])[0][1]
+        self.forget()
 
-    def encode(self, text: str) -> np.ndarray:
-        return self.encode_all([text])[0]
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids = np.zeros(0, self.dtype)
+        self.begins, self.sizes = np.zeros((2, 0), np.int64)
 
-    def learn_words(self, words: list[str]) -> None:
-        """Store the ids of new words of ASCII letters, each with the space before it."""
-        ids = self.encode(" " + " ".join(words))
-        last = self.ends_word[ids] if self.ends_word.any() else np.append(self.begins_word[ids[1:]], True)
-        ends = (np.flatnonzero(last) + 1) * self.dtype.itemsize
-        start, data = 0, ids.tobytes()
-        for word, end in zip(words, ends.tolist(), strict=True):
-            self.known[word] = data[start:end]
-            start = end
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids by the library alone. A call costs as much as hundreds of words, so give it many texts."""
+        return [np.array(found.ids, self.dtype) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, parts: list[str]) -> None:
-        """Store the ids of new parts, each with the space before it."""
-        ids = self.encode("".join(f" {part} {MARK}" for part in parts))
-        ends = np.flatnonzero(ids == self.mark[-1]) + 1
-        size, start, data = self.dtype.itemsize, 0, ids.tobytes()
-        cut = len(self.mark) * size
-        for part, end in zip(parts, (ends * size).tolist(), strict=True):
-            self.known[part] = data[start : end - cut]
-            start = end
-
-    def texts(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as bytes."""
-        cut = [WORD_SPACE.split(text) if OTHER_SPACE.search(text) else text.split(" ") for text in texts]
-        heads = [parts[0] for parts in cut]
+        """Store the ids of new parts."""
+        mark = self.mark.strip(" ")
+        joined = [part for part in parts if mark not in part and not part[-1].isspace()]
+        odd = list(set(parts).difference(joined)) if len(joined) < len(parts) else []
+        texts = [self.mark.join(joined[i : i + JOINED_PARTS]) for i in range(0, len(joined), JOINED_PARTS)]
+        end = np.array([self.mark_id], self.dtype)
+        found = np.concatenate([end[:0], *(ids for text in self.encode(texts) for ids in (text, end))])
+        ends = np.flatnonzero(found == self.mark_id)
+        own = self.encode(odd)
+        sizes = np.concatenate([np.diff(ends, prepend=-1) - 1, np.array([len(ids) for ids in own], np.int64)])
+        self.known.update(zip(joined + odd, range(len(self.known), len(self.known) + len(parts)), strict=True))
+        self.begins = np.append(self.begins, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.append(self.sizes, sizes)
+        self.ids = np.concatenate([self.ids, np.delete(found, ends), *own])
+
+    def column(self, texts: pa.Array) -> Tokens:
+        """The ids of all texts; nulls are empty."""
+        data, offsets = text_bytes(texts)
+        if not len(data):
+            return Tokens(np.zeros(0, self.dtype), np.zeros(len(offsets), np.int64))
+        starts = part_starts(data, offsets)
+        bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
+        parts = pa.Array.from_buffers(pa.large_string(), len(starts), [None, bounds, pa.py_buffer(data)]).dictionary_encode()
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_PARTS:
-            self.known.clear()
-        new = set().union(*cut).difference(self.known)
-        words = [part for part in new if part.isascii() and part.isalpha()]
-        if words:
-            self.learn_words(words)
-        new.difference_update(words)
-        plain = [part for part in new if MARK not in part and part and not part[-1].isspace()]
-        if plain:
-            self.learn(plain)
-        odd = list(new.difference(plain))
-        self.known.update(zip(odd, (ids.tobytes() for ids in self.encode_all([" " + part for part in odd])), strict=True))
-        look_up = self.known.__getitem__
-        return [
-            head.tobytes() + b"".join(map(look_up, parts[1:]))
-            for head, parts in zip(self.encode_all(heads), cut, strict=True)
-        ]
+            self.forget()
+        new = [part for part in distinct if part not in self.known]
+        if new:
+            self.learn(new)
+        number = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[parts.indices.to_numpy()]
+        sizes = self.sizes[number]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.repeat(self.begins[number] - ends + sizes, sizes) + np.arange(ends[-1])]
+        return Tokens(ids, np.append(0, ends)[np.searchsorted(starts, offsets)])
 
 
 @lru_cache(maxsize=2)
-def text_encoder(vocabulary: str) -> TextEncoder:
+def text_encoder(vocabulary: str, plain: bool = False) -> TextEncoder:
     """One encoder per process for the content of a tokenizer file."""
-    return TextEncoder(vocabulary)
+    return TextEncoder(vocabulary, plain)
 
 
 def read_vocabulary(path: str) -> str:
