@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wordtide.llm.decontamination import contaminated_documents
 from wordtide.llm.embedding_groups import similar_embeddings
+from wordtide.llm.merkle_manifest import folded, merkle_tree, row_digest, witness_digest
 from wordtide.llm.minhash_forest import near_duplicates
 from wordtide.llm.packing import pack_documents
 from wordtide.llm.quality import fit_quality, score_quality
@@ -115,3 +116,18 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, literally or with other numbers, names or units."""
     leaks = contaminated_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
     return leaks.select(F.col("id").alias("doc_id"), "item_id", "n_windows", "literal")
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle proof of every document, tried on altered copies: every other one, by a checksum
+    of its id, has lost its line breaks and must not verify unless it had none."""
+    docs = read(spark, tables_dir, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.when(id_fold("doc_id", 2) == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", row_digest(*fields, F.col("text")).alias("leaf"), row_digest(*fields, altered).alias("altered"))
+    tree = merkle_tree(leaves, "source", "doc_id", "leaf")
+    tree = tree.withColumn("folded_root", folded(F.col("row.altered"), F.col("witness")))
+    return tree.select(
+        "row.doc_id", "row.leaf", "subroot", "root", witness_digest(F.col("witness")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
