@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wordtide.llm.decontamination import contaminated_documents
 from wordtide.llm.embedding_groups import similar_embeddings
+from wordtide.llm.license_scan import scan_licenses
 from wordtide.llm.merkle_manifest import folded, merkle_tree, row_digest, witness_digest
 from wordtide.llm.minhash_forest import near_duplicates
 from wordtide.llm.packing import pack_documents
@@ -131,3 +132,13 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row.doc_id", "row.leaf", "subroot", "root", witness_digest(F.col("witness")).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases of every document, and the licences whose wordings it holds for the most part."""
+    found = scan_licenses(read(spark, tables_dir, "documents"))
+    labels = F.array_sort(F.array_union("phrase_labels", "spans.label"))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join(labels, ",").alias("labels"), "score",
+    )
