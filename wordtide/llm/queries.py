@@ -16,6 +16,7 @@ from wordtide.llm.packing import pack_documents
 from wordtide.llm.quality import fit_quality, score_quality
 from wordtide.llm.sentence_spans import repeated_sentences
 from wordtide.llm.suffix_spans import repeated_passages
+from wordtide.llm.token_alignment import align_tokens
 from wordtide.llm.token_shards import read_token_shards, write_token_shards
 from wordtide.llm.tokens import read_vocabulary
 from wordtide.llm.toxicity import fit_toxicity, score_toxicity
@@ -142,3 +143,11 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
         F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join(labels, ",").alias("labels"), "score",
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How byte-level tokens and sentence pieces line up in every document."""
+    docs = read(spark, tables_dir, "documents")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        found = align_tokens(docs, vocabulary("byte_bpe_50k.json"), file.read())
+    return found.withColumnRenamed("id", "doc_id")
