@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from wordtide.llm.tables import WorkTables, join_groups
-from wordtide.llm.tokens import Tokens, part_starts, text_encoder
+from wordtide.llm.tokens import PartEncoder, Tokens, text_encoder, word_starts
 from wordtide.llm.words import small_batches, text_bytes
 
 RANGE_BYTES = 64 << 10
@@ -66,12 +66,32 @@ def bytes_of_letters() -> dict[str, int]:
     return {chr(i): i for i in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
 
 
+class PieceEncoder(PartEncoder):
+    """Encodes texts that begin with a space, which the model adds by itself. No piece has a
+    space behind another character, so words can be encoded one by one."""
+
+    def __init__(self, model: bytes):
+        super().__init__("<i4")
+        self.model = SentencePieceProcessor(model_proto=model)
+
+    def starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return word_starts(data, offsets)
+
+    def encode_parts(self, parts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        found = self.model.encode([part[1:] for part in parts], num_threads=1)
+        if " " in parts:  # a text that ends with a space; alone, the model adds none
+            found[parts.index(" ")] = [self.model.piece_to_id("▁")]
+        sizes = np.array([len(ids) for ids in found], np.int64)
+        return parts, np.fromiter(chain.from_iterable(found), self.dtype, sizes.sum()), sizes
+
+
 class Aligner:
     """Encodes texts with both vocabularies and compares where the tokens end."""
 
     def __init__(self, vocabulary: str, model: bytes):
         self.encoder = text_encoder(vocabulary, plain=True)
-        self.pieces = SentencePieceProcessor(model_proto=model)
+        self.piece_encoder = PieceEncoder(model)
+        self.pieces = self.piece_encoder.model
         letters, tokens = bytes_of_letters(), self.encoder.tokenizer.get_vocab()
         spelled = [b""] * (max(tokens.values()) + 1)
         for token, i in tokens.items():
@@ -88,12 +108,6 @@ class Aligner:
         """Whether the pieces of a text spell it out."""
         return self.pieces.normalize(text).replace("▁", " ") == " " + text
 
-    def encode(self, texts: pa.Array) -> list[Tokens]:
-        """Both kinds of tokens of texts that begin with a space, which the pieces add by themselves."""
-        found = self.pieces.encode([(text or "")[1:] for text in texts.to_pylist()], num_threads=1)
-        cuts = np.cumsum([0, *map(len, found)])
-        return [self.encoder.column(texts), Tokens(np.fromiter(chain.from_iterable(found), np.int32, cuts[-1]), cuts)]
-
     def spell_out(self, texts: pa.Array, tokens: list[Tokens]) -> np.ndarray:
         """For each text, whether the bytes of either kind of tokens are those of the text."""
         data, offsets = text_bytes(texts)
@@ -111,11 +125,11 @@ class Aligner:
         """One row for all stretches of a batch: their figures and groups, the distinct pairs of
         linked ids with the number of their links, and the pair of each link by its place in that list."""
         texts = batch.column("text")
-        tokens = self.encode(texts)
+        tokens = [self.encoder.column(texts), self.piece_encoder.column(texts)]
         same = self.spell_out(texts, tokens)
         if not same.all():
             texts = pa.array([text if ok else None for text, ok in zip(texts.to_pylist(), same, strict=True)], pa.string())
-            tokens = self.encode(texts)
+            tokens = [self.encoder.column(texts), self.piece_encoder.column(texts)]
         data, offsets = text_bytes(texts)
         n = len(texts)
         low, high = (offsets[:-1] + np.minimum(batch.column(name).to_numpy(), np.diff(offsets)) for name in ("low", "high"))
@@ -192,8 +206,8 @@ def aligner(vocabulary: str, model: bytes) -> Aligner:
 def byte_ranges(data: np.ndarray, size: int) -> Iterator[tuple[int, int, int, int]]:
     """Cut a text (with its leading space) into ranges of about ``size`` bytes: low, high, and the
     bounds of the whole words around them. A range ends within a word unless the word is very long."""
-    words = part_starts(data, np.array([0, len(data)]))
-    words = words[(data[words] == ord(" ")) & (words < len(data) - 1)]
+    words = word_starts(data, np.array([0, len(data)]))
+    words = words[words < len(data) - 1]
     low = 0
     while low < len(data):
         high = min(low + size, len(data))
