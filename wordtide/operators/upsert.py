@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,36 +22,41 @@ def _bucket_paths(spark: SparkSession, state_dir: str) -> dict[int, str]:
     return out
 
 
-def merge_latest(spark: SparkSession, state_dir: str, batch: DataFrame, buckets: int = 64) -> None:
-    """Upsert ``batch`` (submission rows) into the state table at ``state_dir``.
-
-    Posts are spread over ``buckets`` by hash of ``post_id``. Only buckets the
-    batch touches are read, merged (latest fetch per post wins; an older
-    fetch changes nothing; reapplying a batch changes nothing) and written as
-    a new version of those buckets; a marker per bucket then makes the new
-    version current. Untouched buckets are neither read nor rewritten, and
-    no file is overwritten or deleted.
+def merge_into(spark: SparkSession, state_dir: str, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], buckets: int = 64) -> None:
+    """Merge ``batch`` into the table at ``state_dir``, which is keyed by ``post_id``.
+
+    Posts are spread over ``buckets`` by hash of ``post_id``. Only buckets the batch touches are
+    read; ``combine`` gets their rows and those of the batch together and returns what the table
+    holds from then on, written as a new version of those buckets; a marker per bucket then
+    makes the new version current. Untouched buckets are neither read nor rewritten, and no file is
+    overwritten or deleted. A table keeps the number of buckets it began with.
     """
-    cols = [c for c in batch.columns if c != "post_id"]
-    keyed = batch.withColumn("bucket", F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int"))
-    touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
+    bucket = F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int")
+    touched = [r["bucket"] for r in batch.select(bucket.alias("bucket")).distinct().collect()]
     if not touched:
         return
-    incoming = keyed.drop("bucket")
-    current = _bucket_paths(spark, state_dir)
-    old_paths = [current[b] for b in touched if b in current]
-    if old_paths:
-        old = spark.read.option("basePath", state_dir).parquet(*old_paths).select(*batch.columns)
-        incoming = old.unionByName(incoming)
-    merged = latest_posts(incoming, *cols).select(*batch.columns)
-    merged = merged.withColumn("bucket", F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int"))
+    old = read_buckets(spark, state_dir, touched)
+    merged = combine(batch if old is None else old.unionByName(batch, allowMissingColumns=True))
     version = versions.new_name()
-    merged.write.mode("errorifexists").partitionBy("bucket").parquet(f"{state_dir}/version={version}")
+    merged.withColumn("bucket", bucket).write.mode("errorifexists").partitionBy("bucket").parquet(f"{state_dir}/version={version}")
     for b in sorted(touched):
         versions.create_marker(spark, f"{state_dir}/{BUCKET_MARKERS}/{b:05d}-{version}", version)
 
 
+def read_buckets(spark: SparkSession, state_dir: str, buckets: list[int] | None = None) -> DataFrame | None:
+    """Rows of some or all buckets in their newest version; None before the first merge."""
+    current = _bucket_paths(spark, state_dir)
+    paths = [path for bucket, path in current.items() if buckets is None or bucket in buckets]
+    return spark.read.option("basePath", state_dir).parquet(*paths).drop("bucket", "version") if paths else None
+
+
+def merge_latest(spark: SparkSession, state_dir: str, batch: DataFrame, buckets: int = 64) -> None:
+    """Upsert ``batch`` (submission rows) into the state table at ``state_dir``: the latest fetch of each
+    post wins, an older fetch changes nothing, and neither does a batch that is applied again."""
+    cols = [c for c in batch.columns if c != "post_id"]
+    merge_into(spark, state_dir, batch, lambda rows: latest_posts(rows, *cols).select(*batch.columns), buckets)
+
+
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The state table: the newest version of every bucket."""
-    paths = list(_bucket_paths(spark, state_dir).values())
-    return spark.read.option("basePath", state_dir).parquet(*paths).drop("bucket", "version")
+    return read_buckets(spark, state_dir)

@@ -21,3 +21,15 @@ def read_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from wordtide.schemas import SUBMISSION
 
     return spark.read.schema(SUBMISSION).parquet(table_path(tables_dir, "submissions"))
+
+
+def stream_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fetched submissions as a stream of the table's files."""
+    from wordtide.schemas import SUBMISSION
+
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, "submissions"))
+    reader = spark.readStream.schema(SUBMISSION)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(str(path))
+    # A stream reads folders only.
+    return reader.option("pathGlobFilter", path.getName()).parquet(tables_dir)
