@@ -68,12 +68,40 @@ def test_near_duplicates_equal_brute_force(spark):
             low, high = sorted((roots[a], roots[b]))
             roots = [low if root == high else root for root in roots]
     # A small region makes the deeper orders and the comparison across groups do the work.
-    for region in (48, 4):
+    for region in (16, 2):
         rows = near_duplicates(corpus(spark, texts), full_region=region).collect()
         assert {row["id"]: row["component_id"] for row in rows} == dict(enumerate(roots))
         assert {row["id"]: row["set_size"] for row in rows} == {i: len(own) for i, own in enumerate(sets)}
 
 
+def test_links_of_a_crowded_group_equal_brute_force(spark):
+    """One large group of copies that drift apart, and as many texts that share half of their words with it."""
+    rng = random.Random(12)
+    base = sentence(rng, 120).split()
+    texts = []
+    for i in range(700):
+        words = list(texts[rng.randrange(len(texts))].split() if texts and i % 7 else base)
+        for at in rng.sample(range(60 if i % 2 else 120), rng.randint(1, 5)):
+            words[at] = f"w{rng.random()}"
+        texts.append(" ".join(words))
+    texts += [" ".join(base[:60] + sentence(rng, 60).split()) for _ in range(300)]
+    sets = [shingles(text, 3) for text in texts]
+    roots = list(range(len(texts)))
+
+    def root(i):
+        while roots[i] != i:
+            i = roots[i]
+        return i
+
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            low, high = sorted((root(a), root(b)))
+            roots[high] = low
+    found = {row["id"]: row["component_id"] for row in near_duplicates(corpus(spark, texts), words=3, percent=85).collect()}
+    assert len({root(i) for i in range(len(texts))}) > 300
+    assert found == {i: root(i) for i in range(len(texts))}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "the same five words and some more of them here"
     docs = corpus(spark, [text, text, text, None, "", "another text"], [3, 3, None, 4, 5, 5])

@@ -4,10 +4,13 @@ Every document gets one MinHash value per hash function. The functions are dealt
 several trees. Each tree is a sorted order of all documents: first by the values of its
 own functions, then by a short form of all others. Documents that share a long prefix of
 an order stand next to each other, so neighbours are the candidates. A region (documents
-with the tree's own values in common) of moderate size is compared completely; in a larger one the
-order goes deeper and only close neighbours are compared, which joins a dense group of
-copies through few pairs; what these leave apart is then compared across groups.
-Candidates are confirmed on the full shingle sets.
+with the tree's own values in common) of moderate size is compared completely. In a larger one
+the order goes deeper and only neighbours are compared: first all, which joins a dense group
+through few pairs, then neighbours that no links join yet, in ever new orders, until an order
+adds no link. So the work grows with a region's size, not with its square.
+
+Candidates that a longer sketch of both sets rules out are dropped, and the others are confirmed
+on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -27,10 +30,12 @@ from wordtide.llm.words import hash_runs, hash_words, mix, small_batches
 TREES = 16
 TREE_DEPTH = 4
 N_HASHES = TREES * TREE_DEPTH
-FULL_REGION = 48
-NEIGHBOURS = 2
-# A pair at similarity 0.8 or more shares fewer than 35 of its 64 values once in over 100,000 cases.
-MIN_SHARED = 35
+FULL_REGION = 16
+FIRST_TREES = 4
+REACH = 16
+N_BINS = 256
+# Similar sets fall this many standard deviations short of their expected matches once in over 100,000 cases.
+DEVIATIONS = 4.4
 
 MULTIPLIERS = mix(np.arange(1, N_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -51,33 +56,48 @@ def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], np.searchsorted(owner[order], np.arange(len(texts) + 1))
 
 
+def least_shared(n: np.ndarray | int, percent: int) -> np.ndarray | float:
+    """The fewest of ``n`` sketch values that sets of that similarity have in common, but for rare cases."""
+    share = percent / 100
+    return n * share - DEVIATIONS * np.sqrt(n * share * (1 - share))
+
+
+def fill_bins(hashes: np.ndarray) -> np.ndarray:
+    """A sketch of a sorted set of hashes: a byte of the smallest one with each leading byte, 0 for none."""
+    bins, leading = np.zeros(N_BINS, np.uint8), (hashes >> np.uint64(56)).astype(np.int64)
+    first = np.flatnonzero(np.diff(leading, prepend=-1))
+    bins[leading[first]] = (hashes[first] >> np.uint64(8)) % np.uint64(255) + np.uint64(1)
+    return bins
+
+
 def sketch_documents(docs: DataFrame, n: int) -> DataFrame:
     """One row per document: ``set_size``, ``set_key`` (digest of the shingle set, null for
-    an empty one) and ``signature`` (32 bits per hash function)."""
+    an empty one), ``signature`` (32 bits per hash function) and ``bins`` (a longer sketch)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             hashes, cut = shingle_sets(batch.column("text"), n)
-            sizes, keys = np.zeros(batch.num_rows, np.int64), []
+            sizes, keys, bins = np.zeros(batch.num_rows, np.int64), [], []
             for i in range(batch.num_rows):
                 own = np.unique(hashes[cut[i] : cut[i + 1]])
                 sizes[i] = len(own)
                 keys.append(hashlib.md5(own.tobytes()).digest() if len(own) else None)
+                bins.append(fill_bins(own).tobytes())
             filled = np.flatnonzero(sizes)
             values = np.zeros((batch.num_rows, N_HASHES), ">u4")
             for k, factor in enumerate(MULTIPLIERS if len(filled) else []):
                 values[filled, k] = np.minimum.reduceat(hashes * factor, cut[filled]) >> np.uint64(32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("text_key"), pa.array(sizes), pa.array(keys, pa.binary()),
-                 pa.array([row.tobytes() for row in values], pa.binary())],
-                ["id", "text_key", "set_size", "set_key", "signature"],
+                 pa.array([row.tobytes() for row in values], pa.binary()), pa.array(bins, pa.binary())],
+                ["id", "text_key", "set_size", "set_key", "signature", "bins"],
             )
 
-    return docs.mapInArrow(sketch, "id long, text_key long, set_size long, set_key binary, signature binary")
+    return docs.mapInArrow(sketch, "id long, text_key long, set_size long, set_key binary, signature binary, bins binary")
 
 
 def tree_orders(classes: DataFrame) -> DataFrame:
-    """A row per document class and tree: ``region`` (hash of the tree and its own values)
+    """A row per document class and ``tree``: ``region`` (hash of the tree and its own values)
     and ``rest``, the last byte of every value, from the tree's own on."""
 
     def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,70 +111,65 @@ def tree_orders(classes: DataFrame) -> DataFrame:
                 rest = np.roll(values, -(tree + 1) * TREE_DEPTH, axis=1).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(region.view(np.int64)), pa.array([row.tobytes() for row in rest], pa.binary()),
-                     batch.column("set_key")],
-                    ["region", "rest", "set_key"],
+                     batch.column("set_key"), pa.array(np.full(n, tree, np.int32))],
+                    ["region", "rest", "set_key", "tree"],
                 )
 
-    return classes.mapInArrow(orders, "region long, rest binary, set_key binary")
+    return classes.mapInArrow(orders, "region long, rest binary, set_key binary, tree int")
+
 
+def alike(rest: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+    """Those pairs of rows whose signatures have enough in common, as two rows of indexes."""
+    least, found = least_shared(N_HASHES, percent), [np.zeros((2, 0), np.int64)]
+    for at in range(0, len(i), 65536):
+        pair = np.stack([i[at : at + 65536], j[at : at + 65536]])
+        found.append(pair[:, (rest[pair[0]] == rest[pair[1]]).sum(axis=1) >= least])
+    return np.hstack(found)
 
-def neighbour_pairs(orders: DataFrame, full_region: int) -> DataFrame:
-    """Candidate pairs ``a`` < ``b`` from the sorted orders. Range partitioning deals out a
-    region of any size; the last rows of a batch are kept for the next one."""
+
+def neighbour_pairs(ordered: DataFrame, reach: int, percent: int) -> DataFrame:
+    """Candidate pairs ``a`` < ``b``: documents at most ``reach`` places apart in the same region whose
+    ``root`` differs. The last rows of a batch are kept for the next one."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
         for batch in batches:
             table = pa.Table.from_batches([batch] if kept is None else [kept, batch]).combine_chunks()
-            old = 0 if kept is None else kept.num_rows
-            n = table.num_rows
-            if not n:
-                continue
-            region = table["region"].to_numpy()
+            old, n = 0 if kept is None else kept.num_rows, table.num_rows
+            region, root = table["region"].to_numpy(), table["root"].combine_chunks().dictionary_encode().indices.to_numpy() if n else None
             rest = np.frombuffer(b"".join(table["rest"].to_pylist()), np.uint8).reshape(n, N_HASHES)
-            keys = np.array(table["set_key"].to_pylist(), dtype=object)
-            begins = np.flatnonzero(np.r_[True, region[1:] != region[:-1]])
-            sizes = np.repeat(np.diff(np.r_[begins, n]), np.diff(np.r_[begins, n]))
-            pairs = []
-            for lag in range(1, min(full_region, n)):
-                i = np.flatnonzero((region[lag:] == region[:-lag]) & ((sizes[lag:] <= full_region) | (lag <= NEIGHBOURS)))
+            keys, pairs = np.array(table["set_key"].to_pylist(), dtype=object), [np.zeros((2, 0), np.int64)]
+            for lag in range(1, min(reach + 1, n)):
+                i = np.flatnonzero((region[lag:] == region[:-lag]) & (root[lag:] != root[:-lag]))
                 i = i[i + lag >= old]
-                if not len(i) and lag > NEIGHBOURS:
-                    break
-                for part in np.array_split(i, len(i) // 65536 + 1):
-                    shared = (rest[part] == rest[part + lag]).sum(axis=1)
-                    pairs.append(np.stack([part, part + lag])[:, shared >= MIN_SHARED])
-            a, b = np.hstack(pairs) if pairs else np.zeros((2, 0), int)
-            a, b = keys[a], keys[b]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(a < b, a, b), pa.binary()), pa.array(np.where(a < b, b, a), pa.binary())], ["a", "b"]
-            )
-            kept = table.slice(max(0, n - full_region)).to_batches()[0]
+                pairs.append(alike(rest, i, i + lag, percent))
+            a, b = keys[np.hstack(pairs)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.where(a < b, a, b), pa.binary()), pa.array(np.where(a < b, b, a), pa.binary())], ["a", "b"])
+            kept = (table.slice(max(0, n - reach)).to_batches() or [None])[0]
 
-    ordered = orders.repartitionByRange("region", "rest", "set_key").sortWithinPartitions("region", "rest", "set_key")
-    return ordered.mapInArrow(compare, "a binary, b binary").distinct()
+    return ordered.select("region", "rest", "set_key", "root").mapInArrow(compare, "a binary, b binary").distinct()
 
 
-def pairs_across(orders: DataFrame, roots: DataFrame, full_region: int) -> DataFrame:
-    """Candidate pairs in large regions whose documents are not yet in one component.
+def turned(rows: DataFrame, turn: int) -> DataFrame:
+    """Rows in the order of their signatures from place ``turn`` on. Range partitioning deals out
+    a region of any size."""
+    rest = F.concat(F.expr(f"substring(rest, {turn + 1})"), F.expr(f"substring(rest, 1, {turn})"))
+    order = ["region", "rest", "set_key"]
+    return rows.withColumn("rest", rest).repartitionByRange(*order).sortWithinPartitions(*order)
 
-    Every document outside the region's largest component meets all documents of other
-    components there, which is the exact way for regions that are too large to compare
-    completely at first.
-    """
-    large = orders.groupBy("region").agg(F.count("*").alias("n")).where(F.col("n") > full_region).select("region")
-    rows = orders.join(large, "region").join(roots, orders["set_key"] == roots["node"], "left")
-    rows = rows.select("region", "rest", "set_key", F.coalesce("root", "set_key").alias("root"))
-    sizes = rows.groupBy("region", "root").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("region").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("parts"))
-    rows = rows.join(main.where("parts > 1").drop("parts"), "region")
-    places = F.sequence(F.lit(1), F.lit(N_HASHES))
-    rows = rows.withColumn("values", F.transform(places, lambda i: F.concat(F.hex(i), F.lit(":"), F.hex(F.substring("rest", i, F.lit(1))))))
-    stray = rows.where("root != main").select("region", F.col("set_key").alias("a"), F.col("root").alias("root_a"), F.col("values").alias("values_a"))
-    other = rows.select("region", F.col("set_key").alias("b"), F.col("root").alias("root_b"), F.col("main"), F.col("values").alias("values_b"))
-    met = stray.join(other, "region").where("root_a != root_b and (a < b or root_b = main)")
-    met = met.where(F.size(F.array_intersect("values_a", "values_b")) >= MIN_SHARED)
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+def likely_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those pairs that the longer sketches of both sets don't rule out."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8).reshape(-1, N_BINS) for name in ("bins_a", "bins_b"))
+            shared, filled = ((a == b) & (a > 0)).sum(axis=1), ((a | b) > 0).sum(axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array(shared >= least_shared(filled, percent)))
+
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("set_key").alias(side), F.col("bins").alias(f"bins_{side}")), side)
+    return pairs.select("a", "b", "bins_a", "bins_b").mapInArrow(compare, "a binary, b binary")
 
 
 def confirm_pairs(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -198,24 +213,35 @@ def near_duplicates(
     docs = keyed(docs, id_col, text_col)
     sketches = work.save(sketch_documents(docs, words), "sketches")
     classes = sketches.where("set_key is not null").groupBy("set_key").agg(
-        F.min(F.struct("id", "text_key")).alias("member"), F.min("signature").alias("signature")
+        F.min(F.struct("id", "text_key")).alias("member"), F.min("signature").alias("signature"), F.min("bins").alias("bins")
     )
     classes = work.save(classes, "classes")
     orders = work.save(tree_orders(classes.select("set_key", "signature")), "orders")
-    pairs = work.save(neighbour_pairs(orders, full_region), "pairs")
+    regions = orders.groupBy("region").agg(F.count("*").alias("n")).where(F.col("n") > full_region).select("region")
+    regions = work.save(regions, "regions")
+    crowded = work.save(orders.join(regions, "region", "left_semi"), "crowded")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = work.save(likely_pairs(pairs, classes, percent), f"pairs-{name}")
         ends = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
         members = classes.join(ends, "set_key").select("set_key", "member.*")
         found = docs.join(members, docs["id"].eqNullSafe(members["id"]) & (docs["text_key"] == members["text_key"]))
         texts = work.save(found.select("set_key", "text").dropDuplicates(["set_key"]), f"texts-{name}")
         return work.save(confirm_pairs(pairs, texts, words, percent), f"links-{name}")
 
-    links = confirmed(pairs, "near")
-    roots = connected_components(links, work, "near")
-    across = work.save(pairs_across(orders, roots, full_region).join(pairs, ["a", "b"], "left_anti"), "across")
-    more = confirmed(across, "across")
-    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more), work, "all")
+    orders = orders.withColumn("root", F.col("set_key"))
+    small = orders.join(regions, "region", "left_anti").repartition("region").sortWithinPartitions("region")
+    # At first only a few trees show the next neighbours, which is enough to join dense groups.
+    first = neighbour_pairs(turned(crowded.where(F.col("tree") < FIRST_TREES).withColumn("root", F.col("set_key")), 0), 1, percent)
+    pairs = neighbour_pairs(small, full_region, percent).union(first).distinct()
+    roots, turn = connected_components(confirmed(pairs, "near"), work, "near"), 0
+    while not regions.isEmpty():
+        rows = crowded.join(roots, crowded["set_key"] == roots["node"], "left").withColumn("root", F.coalesce("root", "set_key"))
+        links = confirmed(neighbour_pairs(turned(rows, turn * TREE_DEPTH % N_HASHES), REACH, percent), f"apart-{turn}")
+        if links.isEmpty():
+            break
+        turn += 1
+        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links), work, f"apart-{turn}")
 
     members = sketches.join(roots, sketches["set_key"] == roots["node"], "left")
     members = members.select("id", "text_key", "set_size", F.coalesce("root", "set_key").alias("root"))
