@@ -30,8 +30,8 @@ REJECT_REASONS = ["not_utf8", "not_json", "not_object", "wrong_type"]
 _SENTINEL = "~wordtide:end-of-value:7f3a9c~"
 
 
-def _field_kind_ok(v: Column, name: str) -> Column:
-    spark_type = POST[name].dataType.simpleString()
+def field_kind_ok(v: Column, name: str, spark_type: str) -> Column:
+    """Whether a field of a parsed value is missing, null, or of the JSON kind that its type asks for."""
     kind = F.schema_of_variant(F.variant_get(v, f"$[0].{name}", "variant"))
     if spark_type == "double":
         ok = kind.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
@@ -60,7 +60,7 @@ def reject_reason(value: Column, parsed: Column) -> Column:
     text = value.cast("string")
     all_kinds_ok = None
     for name in POST_FIELDS:
-        ok = _field_kind_ok(parsed, name)
+        ok = field_kind_ok(parsed, name, POST[name].dataType.simpleString())
         all_kinds_ok = ok if all_kinds_ok is None else (all_kinds_ok & ok)
     return (
         F.when(~F.is_valid_utf8(text), F.lit("not_utf8"))
