@@ -158,6 +158,12 @@ def turned(rows: DataFrame, turn: int) -> DataFrame:
     return rows.withColumn("rest", rest).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add ``root``, the component that each row's ``set_key`` is in so far."""
+    joined = rows.join(roots, rows["set_key"] == roots["node"], "left")
+    return joined.withColumn("root", F.coalesce("root", "set_key")).drop("node")
+
+
 def likely_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Those pairs that the longer sketches of both sets don't rule out."""
 
@@ -221,8 +227,13 @@ def near_duplicates(
     regions = work.save(regions, "regions")
     crowded = work.save(orders.join(regions, "region", "left_semi"), "crowded")
 
+    tried: list[DataFrame] = []
+
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        for earlier in tried:
+            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
         pairs = work.save(likely_pairs(pairs, classes, percent), f"pairs-{name}")
+        tried.append(pairs)
         ends = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
         members = classes.join(ends, "set_key").select("set_key", "member.*")
         found = docs.join(members, docs["id"].eqNullSafe(members["id"]) & (docs["text_key"] == members["text_key"]))
@@ -236,9 +247,13 @@ def near_duplicates(
     pairs = neighbour_pairs(small, full_region, percent).union(first).distinct()
     roots, turn = connected_components(confirmed(pairs, "near"), work, "near"), 0
     while not regions.isEmpty():
-        rows = crowded.join(roots, crowded["set_key"] == roots["node"], "left").withColumn("root", F.coalesce("root", "set_key"))
-        links = confirmed(neighbour_pairs(turned(rows, turn * TREE_DEPTH % N_HASHES), REACH, percent), f"apart-{turn}")
-        if links.isEmpty():
+        rows = with_roots(crowded.select("region", "set_key"), roots)
+        mixed = rows.groupBy("region").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed").select("region")
+        rows = with_roots(crowded.join(work.save(mixed, f"mixed-{turn}"), "region", "left_semi"), roots)
+        # The next neighbours take most strays into their groups, so that few are left to look further.
+        reach = REACH if turn else 1
+        links = confirmed(neighbour_pairs(turned(rows, turn * TREE_DEPTH % N_HASHES), reach, percent), f"apart-{turn}")
+        if turn and links.isEmpty():
             break
         turn += 1
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links), work, f"apart-{turn}")
