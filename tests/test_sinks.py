@@ -81,3 +81,18 @@ def test_kafka_options_from_configuration():
     assert 'username="user-x"' in opts["kafka.sasl.jaas.config"] and "ScramLoginModule" in opts["kafka.sasl.jaas.config"]
     plain = TopicConfig(topic="t", bootstrap_servers="broker:9092").kafka_options()
     assert "kafka.security.protocol" not in plain
+
+
+def test_collecting_reports_skipped_entries(spark, small_dir, scratch):
+    from wordtide.plans.collect import skip_unavailable
+    from wordtide.plans.jobs import run_collect
+    from wordtide.sources import versions
+    from wordtide.sources.tables import read_submissions, read_table
+    from wordtide.sources.topic import TopicConfig
+
+    tables = [read_submissions(spark, small_dir), *(read_table(spark, small_dir, name) for name in ("watchlist", "blocked_communities"))]
+    for _ in range(2):  # the second report replaces the first
+        run_collect(*tables, TopicConfig(topic="posts", folder=f"{scratch}/topic"), skipped_dir=f"{scratch}/skipped")
+    written = spark.read.parquet(versions.current(spark, f"{scratch}/skipped"))
+    want = skip_unavailable(spark, small_dir).where("status != 'ok'")
+    assert written.count() > 0 and sorted(written.collect(), key=str) == sorted(want.collect(), key=str)
