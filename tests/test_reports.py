@@ -210,14 +210,18 @@ def test_latest_parquet_and_trending(spark, odd_dir, stops):
     assert rows(ap.trending_keywords(spark, odd_dir), "word", "count") == sorted(c.items())
 
 
-def test_keyword_report_order(spark, odd_dir, stops):
+def test_keyword_report_order(spark, odd_dir, stops, scratch):
+    from wordtide.plans import jobs
+
     posts = pd.read_parquet(f"{odd_dir}/archive_posts.parquet")
     c = collections.Counter()
     for t, b in zip(posts.title, posts.text_content):
         c.update(w for w in brute.tokens((nn(t) or "") + " " + (nn(b) or "")) if w not in stops)
     ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))
     want = [(i + 1, f"{w},{n}") for i, (w, n) in enumerate(ranked)]
-    assert rows(ap.keyword_report(spark, odd_dir), "line_no", "line") == want
+    for _ in range(2):  # the second report replaces the first
+        assert rows(jobs.keyword_report(spark, odd_dir, f"{scratch}/report"), "line_no", "line") == want
+    assert sorted(row["value"] for row in jobs.read_report(spark, f"{scratch}/report").collect()) == sorted(line for _, line in want)
     top = ap.top_keywords(spark, odd_dir).collect()
     assert [(r["rank"], r["word"], r["count"]) for r in top] == [(i + 1, w, n) for i, (w, n) in enumerate(ranked[:3])]
 
