@@ -3,11 +3,11 @@
 Every document gets one MinHash value per hash function. The functions are dealt to
 several trees. Each tree is a sorted order of all documents: first by the values of its
 own functions, then by a short form of all others. Documents that share a long prefix of
-an order stand next to each other, so neighbours are the candidates. A region (documents
-with the tree's own values in common) of moderate size is compared completely. In a larger one
-the order goes deeper and only neighbours are compared: first all, which joins a dense group
-through few pairs, then neighbours that no links join yet, in ever new orders, until an order
-adds no link. So the work grows with a region's size, not with its square.
+an order stand next to each other, so neighbours are the candidates. At first only the next
+neighbours are compared, which joins a dense group through few pairs. From then on only regions
+(documents with the tree's own values in common) that hold several groups are looked at, and in
+them only pairs of different groups: small regions completely, larger ones in ever new orders of
+deeper prefixes, until an order adds no link. So the work grows with a region's size, not with its square.
 
 Candidates that a longer sketch of both sets rules out are dropped, and the others are confirmed
 on the full shingle sets.
@@ -72,7 +72,8 @@ def fill_bins(hashes: np.ndarray) -> np.ndarray:
 
 def sketch_documents(docs: DataFrame, n: int) -> DataFrame:
     """One row per document: ``set_size``, ``set_key`` (digest of the shingle set, null for
-    an empty one), ``signature`` (32 bits per hash function) and ``bins`` (a longer sketch)."""
+    an empty one), ``regions`` (a hash of each tree's number and own values), ``short`` (the last
+    byte of every value) and ``bins`` (a longer sketch)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -84,38 +85,20 @@ def sketch_documents(docs: DataFrame, n: int) -> DataFrame:
                 keys.append(hashlib.md5(own.tobytes()).digest() if len(own) else None)
                 bins.append(fill_bins(own).tobytes())
             filled = np.flatnonzero(sizes)
-            values = np.zeros((batch.num_rows, N_HASHES), ">u4")
+            values = np.zeros((batch.num_rows, N_HASHES), np.uint64)
             for k, factor in enumerate(MULTIPLIERS if len(filled) else []):
                 values[filled, k] = np.minimum.reduceat(hashes * factor, cut[filled]) >> np.uint64(32)
+            numbers = np.tile(np.arange(TREES, dtype=np.uint64), batch.num_rows)
+            own = np.column_stack([numbers, values.reshape(-1, TREE_DEPTH)]).ravel()
+            regions = hash_runs(own, np.arange(len(numbers)) * (TREE_DEPTH + 1), TREE_DEPTH + 1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("text_key"), pa.array(sizes), pa.array(keys, pa.binary()),
-                 pa.array([row.tobytes() for row in values], pa.binary()), pa.array(bins, pa.binary())],
-                ["id", "text_key", "set_size", "set_key", "signature", "bins"],
+                 pa.array(regions.reshape(-1, TREES).tolist(), pa.list_(pa.int64())),
+                 pa.array([row.tobytes() for row in values.astype(np.uint8)], pa.binary()), pa.array(bins, pa.binary())],
+                ["id", "text_key", "set_size", "set_key", "regions", "short", "bins"],
             )
 
-    return docs.mapInArrow(sketch, "id long, text_key long, set_size long, set_key binary, signature binary, bins binary")
-
-
-def tree_orders(classes: DataFrame) -> DataFrame:
-    """A row per document class and ``tree``: ``region`` (hash of the tree and its own values)
-    and ``rest``, the last byte of every value, from the tree's own on."""
-
-    def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.num_rows
-            values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u4").reshape(n, N_HASHES)
-            for tree in range(TREES if n else 0):
-                own = values[:, tree * TREE_DEPTH : (tree + 1) * TREE_DEPTH].astype(np.uint64)
-                region = np.full((n, 1), tree, np.uint64)
-                region = hash_runs(np.hstack([region, own]).ravel(), np.arange(n) * (TREE_DEPTH + 1), TREE_DEPTH + 1)
-                rest = np.roll(values, -(tree + 1) * TREE_DEPTH, axis=1).astype(np.uint8)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(region.view(np.int64)), pa.array([row.tobytes() for row in rest], pa.binary()),
-                     batch.column("set_key"), pa.array(np.full(n, tree, np.int32))],
-                    ["region", "rest", "set_key", "tree"],
-                )
-
-    return classes.mapInArrow(orders, "region long, rest binary, set_key binary, tree int")
+    return docs.mapInArrow(sketch, "id long, text_key long, set_size long, set_key binary, regions array<long>, short binary, bins binary")
 
 
 def alike(rest: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
@@ -150,12 +133,13 @@ def neighbour_pairs(ordered: DataFrame, reach: int, percent: int) -> DataFrame:
     return ordered.select("region", "rest", "set_key", "root").mapInArrow(compare, "a binary, b binary").distinct()
 
 
-def turned(rows: DataFrame, turn: int) -> DataFrame:
-    """Rows in the order of their signatures from place ``turn`` on. Range partitioning deals out
-    a region of any size."""
-    rest = F.concat(F.expr(f"substring(rest, {turn + 1})"), F.expr(f"substring(rest, 1, {turn})"))
+def in_order(rows: DataFrame, turn: int, whole_regions: bool = False) -> DataFrame:
+    """Rows by region, then by the values of their ``short`` signatures from the tree's own on, and
+    ``turn`` further. Range partitioning deals out a region of any size; ``whole_regions`` keeps each in one part."""
+    at = ((F.col("tree") + 1) * TREE_DEPTH + turn) % N_HASHES
+    rows = rows.select("region", F.concat(F.col("short").substr(at + 1, F.lit(N_HASHES)), F.col("short").substr(F.lit(1), at)).alias("rest"), "set_key", "root")
     order = ["region", "rest", "set_key"]
-    return rows.withColumn("rest", rest).repartitionByRange(*order).sortWithinPartitions(*order)
+    return (rows.repartition("region") if whole_regions else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
 
 
 def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -218,14 +202,11 @@ def near_duplicates(
     work = WorkTables(docs.sparkSession, "near-duplicates")
     docs = keyed(docs, id_col, text_col)
     sketches = work.save(sketch_documents(docs, words), "sketches")
-    classes = sketches.where("set_key is not null").groupBy("set_key").agg(
-        F.min(F.struct("id", "text_key")).alias("member"), F.min("signature").alias("signature"), F.min("bins").alias("bins")
-    )
-    classes = work.save(classes, "classes")
-    orders = work.save(tree_orders(classes.select("set_key", "signature")), "orders")
-    regions = orders.groupBy("region").agg(F.count("*").alias("n")).where(F.col("n") > full_region).select("region")
-    regions = work.save(regions, "regions")
-    crowded = work.save(orders.join(regions, "region", "left_semi"), "crowded")
+    classes = sketches.where("set_key is not null").groupBy("set_key").agg(F.min(F.struct("id", "text_key", "regions", "short", "bins")).alias("member"))
+    classes = work.save(classes.select("set_key", "member.*"), "classes")
+    places = classes.select("set_key", F.posexplode("regions").alias("tree", "region"))
+    shared = work.save(places.groupBy("region").agg(F.count("*").alias("n")).where("n > 1"), "shared")
+    places = work.save(places.join(shared, "region"), "places")
 
     tried: list[DataFrame] = []
 
@@ -235,28 +216,37 @@ def near_duplicates(
         pairs = work.save(likely_pairs(pairs, classes, percent), f"pairs-{name}")
         tried.append(pairs)
         ends = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-        members = classes.join(ends, "set_key").select("set_key", "member.*")
+        members = classes.join(ends, "set_key").select("set_key", "id", "text_key")
         found = docs.join(members, docs["id"].eqNullSafe(members["id"]) & (docs["text_key"] == members["text_key"]))
         texts = work.save(found.select("set_key", "text").dropDuplicates(["set_key"]), f"texts-{name}")
         return work.save(confirm_pairs(pairs, texts, words, percent), f"links-{name}")
 
-    orders = orders.withColumn("root", F.col("set_key"))
-    small = orders.join(regions, "region", "left_anti").repartition("region").sortWithinPartitions("region")
-    # At first only a few trees show the next neighbours, which is enough to join dense groups.
-    first = neighbour_pairs(turned(crowded.where(F.col("tree") < FIRST_TREES).withColumn("root", F.col("set_key")), 0), 1, percent)
-    pairs = neighbour_pairs(small, full_region, percent).union(first).distinct()
-    roots, turn = connected_components(confirmed(pairs, "near"), work, "near"), 0
-    while not regions.isEmpty():
-        rows = with_roots(crowded.select("region", "set_key"), roots)
-        mixed = rows.groupBy("region").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed").select("region")
-        rows = with_roots(crowded.join(work.save(mixed, f"mixed-{turn}"), "region", "left_semi"), roots)
-        # The next neighbours take most strays into their groups, so that few are left to look further.
-        reach = REACH if turn else 1
-        links = confirmed(neighbour_pairs(turned(rows, turn * TREE_DEPTH % N_HASHES), reach, percent), f"apart-{turn}")
-        if turn and links.isEmpty():
+    short = classes.select("set_key", "short")
+    rows = places.where(F.col("tree") < FIRST_TREES).withColumn("root", F.col("set_key")).join(short, "set_key")
+    roots = connected_components(confirmed(neighbour_pairs(in_order(rows, 0), 1, percent), "first"), work, "first")
+    turn = 0
+    while True:
+        # Groups only grow, so a region within one group needs no further look.
+        rooted = with_roots(places, roots)
+        mixed = work.save(rooted.groupBy("region").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed").select("region"), f"mixed-{turn}")
+        places = work.save(places.join(mixed, "region", "left_semi"), f"places-{turn}")
+        if places.isEmpty():
+            break
+        rows = with_roots(places, roots).join(short, "set_key")
+        if turn == 0:  # The next neighbours take most strays into their groups, so that few are left to look further.
+            pairs = neighbour_pairs(in_order(rows, 0), 1, percent)
+        else:
+            pairs = neighbour_pairs(in_order(rows.where(F.col("n") > full_region), turn * TREE_DEPTH), REACH, percent)
+        if turn == 1:
+            small = in_order(rows.where(F.col("n") <= full_region), 0, whole_regions=True)
+            pairs = pairs.union(neighbour_pairs(small, full_region, percent)).distinct()
+            places = places.where(F.col("n") > full_region)
+        links = confirmed(pairs, f"apart-{turn}")
+        if not links.isEmpty():
+            roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links), work, f"apart-{turn}")
+        elif turn:
             break
         turn += 1
-        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links), work, f"apart-{turn}")
 
     members = sketches.join(roots, sketches["set_key"] == roots["node"], "left")
     members = members.select("id", "text_key", "set_size", F.coalesce("root", "set_key").alias("root"))
