@@ -223,6 +223,31 @@ def test_opening_names_and_fractions_are_values(spark):
     assert found == {(0, 7, False), (1, 8, False), (2, 7, True)}
 
 
+def test_short_items_match_word_for_word(spark):
+    rng = random.Random(4)
+    items = ["What is the capital city of France?", "Add 3 and 5 now", "1 2 3 4 5 6 7 8 9 10", "Why?"]
+    texts = [f"{sentence(rng)} {item} {sentence(rng)}" for item in items] + items
+    texts += ["what is the capital city of Spain?", "Add 3 and 6 now", "1 2 3 4 5 6 7 8 9 11", None, "", "What is the capital city", items[0]]
+
+    def words(text):
+        return " " + " ".join((text or "").lower().replace("?", " ").replace(".", " ").split()) + " "
+
+    want = {(i, k) for i, text in enumerate(texts) for k, item in enumerate(items[:3]) if words(item) in words(text)}
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contaminated_documents(corpus(spark, texts), table).collect()
+    assert {(row["id"], row["item_id"]) for row in found} == want and len(found) == len(want) and all(row["literal"] for row in found)
+
+
+def test_shared_instructions_are_no_leak(spark):
+    rng = random.Random(6)
+    opening = "Read the following question carefully and then choose the best answer from the options given below."
+    questions = [sentence(rng, 14) for _ in range(2)]
+    items = spark.createDataFrame([(i, f"{opening} {question}") for i, question in enumerate(questions)], "item_id long, text string")
+    texts = [opening, f"{opening} {sentence(rng, 20)}", f"{opening} {questions[1]}", f"{sentence(rng)} {questions[0]}"]
+    found = {(row["id"], row["item_id"]) for row in contaminated_documents(corpus(spark, texts), items).collect()}
+    assert found == {(2, 1), (3, 0)}
+
+
 def test_both_kinds_of_template_are_alike(spark):
     texts = ["Maria's 4th e-mail to McDonald, x12 and covid19", "3/4 cup, 12/05/2021; 1,5 km or 5km/h", "It's 10:30. Jean-Paul ran 3.5 miles", "and/or 1/x 7 m2 \"Ana\" (Bob)"]
     full = F.transform(template_words(F.col("text"), values=True), lambda word: F.when(marked(word), F.substring(word, 1, 1)).otherwise(word))

@@ -17,6 +17,9 @@ WINDOW = 8
 MIN_PLAIN = 5
 # This many windows in common (13 words in a row), or half of a shorter item's, make a match.
 MIN_WINDOWS = 6
+# Items without such a window must be quoted word for word; they are looked up by their first words, 7 at most.
+# Still shorter ones are everyday phrases.
+MIN_WORDS = 4
 # Eight words in a row hold a group of five at one of every four positions, with two plain words at least.
 PROBE, STEP, MIN_PLAIN_PROBE = 5, 4, 2
 MAX_BROADCAST_WINDOWS = 1_000_000
@@ -104,6 +107,40 @@ def with_others(part: Column, parts: Column) -> Column:
     return F.aggregate(others, part, lambda quote, other: add(quote, other["part"]))
 
 
+def distinctive(windows: DataFrame) -> DataFrame:
+    """Those windows of each item that the fewest items have, so that instructions which many items
+    begin with say nothing, while items of one template keep all they have in common."""
+    holders = windows.groupBy("hash").agg(F.countDistinct("item_id").alias("holders"))
+    windows = windows.join(holders, "hash")
+    fewest = windows.groupBy("item_id").agg(F.min("holders").alias("fewest"))
+    return windows.join(fewest, "item_id").where("holders = fewest").drop("holders", "fewest")
+
+
+def word_for_word(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """``id``, ``text_key`` and ``item_id`` of the documents that hold all ``words`` of an item in a
+    row, values included. None without items of ``MIN_WORDS`` words."""
+    size = F.least(F.size("words"), F.lit(WINDOW - 1))
+    items = items.where(F.size("words") >= MIN_WORDS).select("item_id", size.alias("size"), F.xxhash64(F.slice("words", 1, size)).alias("hash"), "words")
+    sizes = [row["size"] for row in items.select("size").distinct().collect()]  # of 4 possible ones
+    if not sizes:
+        return None
+    texts = docs.select("id", "text_key", template_words(F.col("text"), values=True).alias("words"))
+
+    def starts(n: int) -> Column:
+        hashes = F.coalesce(windows_of(F.col("words"), n)["hash"], F.array().cast("array<long>"))
+        return F.transform(hashes, lambda h: F.struct(F.lit(n).alias("size"), h.alias("hash")))
+
+    met = texts.select("id", "text_key", F.explode(F.array_distinct(F.concat(*[starts(n) for n in sizes]))).alias("start")).select("id", "text_key", "start.*")
+    met = met.join(items, ["size", "hash"]).select(F.col("id").alias("met_id"), F.col("text_key").alias("met_key"), "item_id", F.col("words").alias("item_words"))
+
+    def line(words: Column) -> Column:
+        return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+    found = met.join(docs, F.expr("met_id <=> id and met_key = text_key"))
+    found = found.where(F.contains(line(template_words(F.col("text"), values=True)), line(F.col("item_words"))))
+    return found.select("id", "text_key", "item_id").distinct()
+
+
 def contaminated_documents(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text"
 ) -> DataFrame:
@@ -111,14 +148,18 @@ def contaminated_documents(
 
     Each place that quotes the item counts for itself; one with enough windows and consistent
     values is enough. Returns ``id``, ``text_key``, ``item_id``, ``n_windows`` (distinct windows
-    of the item in the longest such quote) and ``literal`` (one has only the item's own values). Items of fewer than 8
-    words, or with few words besides values, match nothing. Null texts are empty; rows of the
-    same id and text count as one.
+    of the item in the longest such quote) and ``literal`` (one has only the item's own values). Windows that
+    more items have than others of the same item don't count. Items of fewer than 8 words, or with few words
+    besides values, match only word for word, values included, and count as one window; those of fewer than 4
+    words match nothing. Null texts are empty; rows of the same id and text count as one.
     """
     work = WorkTables(docs.sparkSession, "decontamination")
     items = benchmark.select(F.col(item_id_col).cast("long").alias("item_id"), F.coalesce(item_text_col, F.lit("")).alias("text")).groupBy("text").agg(F.min("item_id").alias("item_id"))
     windows = all_windows(items, WINDOW, "item_id").where(n_plain(F.col("words")) >= MIN_PLAIN)
-    windows = work.save(windows.select("item_id", F.col("at").alias("item_at"), "hash", F.col("words").alias("item_words")), "windows")
+    windows = work.save(windows.select("item_id", F.col("at").alias("item_at"), "hash", F.col("words").alias("item_words")), "all-windows")
+    bare = items.join(windows, "item_id", "left_anti").select("item_id", template_words(F.col("text"), values=True).alias("words"))
+    bare = work.save(bare, "bare")
+    windows = work.save(distinctive(windows), "windows")
     needed = windows.groupBy("item_id").agg(F.least(F.lit(MIN_WINDOWS), F.ceil(F.count("*") / 2)).alias("needed"))
     probes = work.save(all_windows(items, PROBE, "item_id").where(n_plain(F.col("words")) >= MIN_PLAIN_PROBE).select("hash").distinct(), "probes")
     if probes.count() <= MAX_BROADCAST_WINDOWS:
@@ -147,4 +188,6 @@ def contaminated_documents(
     found = parts.select("id", "text_key", "item_id", quotes.alias("quotes")).where(F.size("quotes") > 0)
     literal = F.exists("quotes", lambda quote: F.forall(quote["values"], lambda x: x["item_words"] == x["words"]))
     n_windows = F.array_max(F.transform("quotes", lambda quote: F.size(quote["places"]))).cast("long")
-    return found.select("id", "text_key", "item_id", n_windows.alias("n_windows"), literal.alias("literal"))
+    found = found.select("id", "text_key", "item_id", n_windows.alias("n_windows"), literal.alias("literal"))
+    whole = word_for_word(docs, bare)
+    return found if whole is None else found.union(whole.withColumns({"n_windows": F.lit(1).cast("long"), "literal": F.lit(True)}))
