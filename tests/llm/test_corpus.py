@@ -50,6 +50,20 @@ def tokenizer_dir():
     return os.environ["TOKENIZER_DIR"]
 
 
+def test_many_copies_that_are_like_their_original_only(spark):
+    rng = random.Random(8)
+    words = [f"{sentence(rng, 1)}{i}" for i in range(152)]
+    texts = [" ".join(words)]
+    for i in range(3000):
+        changed = list(words)
+        for at in rng.sample(range(3, 148, 4), 4):
+            changed[at] = f"own{i}at{at}"
+        texts.append(" ".join(changed))
+    # A copy keeps 138 of 150 shingles, two copies have about 127 of 173 in common.
+    rows = near_duplicates(corpus(spark, texts), words=3, percent=85).collect()
+    assert [row["id"] for row in rows if row["component_id"] != 0] == []
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(5)
     texts = []

@@ -6,8 +6,11 @@ own functions, then by a short form of all others. Documents that share a long p
 an order stand next to each other, so neighbours are the candidates. At first only the next
 neighbours are compared, which joins a dense group through few pairs. From then on only regions
 (documents with the tree's own values in common) that hold several groups are looked at, and in
-them only pairs of different groups: small regions completely, larger ones in ever new orders of
-deeper prefixes, until an order adds no link. So the work grows with a region's size, not with its square.
+them only pairs of different groups: small regions completely, larger ones in two ways. Copies with
+edits of their own are often like the common original only, which no order puts next to all of them. So
+each document is compared with the centres of its region, those that share regions with the most others.
+Copies of edited copies are neighbours in one of ever new orders of deeper prefixes, which are
+tried until neither way adds a link. So the work grows with a region's size, not with its square.
 
 Candidates that a longer sketch of both sets rules out are dropped, and the others are confirmed
 on the full shingle sets.
@@ -16,11 +19,12 @@ on the full shingle sets.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.llm.components import connected_components
@@ -33,6 +37,9 @@ N_HASHES = TREES * TREE_DEPTH
 FULL_REGION = 16
 FIRST_TREES = 4
 REACH = 16
+CENTRES = 16
+PART_ROWS = 4096
+BEST = 3
 N_BINS = 256
 # Similar sets fall this many standard deviations short of their expected matches once in over 100,000 cases.
 DEVIATIONS = 4.4
@@ -101,36 +108,91 @@ def sketch_documents(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(sketch, "id long, text_key long, set_size long, set_key binary, regions array<long>, short binary, bins binary")
 
 
-def alike(rest: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
-    """Those pairs of rows whose signatures have enough in common, as two rows of indexes."""
-    least, found = least_shared(N_HASHES, percent), [np.zeros((2, 0), np.int64)]
+def best_pairs(rest: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int, best: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Those pairs of rows whose signatures have enough in common; of each row ``i`` only the ``best`` ones, if given."""
+    shared = np.zeros(len(i), np.int64)
     for at in range(0, len(i), 65536):
-        pair = np.stack([i[at : at + 65536], j[at : at + 65536]])
-        found.append(pair[:, (rest[pair[0]] == rest[pair[1]]).sum(axis=1) >= least])
-    return np.hstack(found)
+        part = slice(at, at + 65536)
+        shared[part] = (rest[i[part]] == rest[j[part]]).sum(axis=1)
+    enough = np.flatnonzero(shared >= least_shared(N_HASHES, percent))
+    if best is not None:
+        enough = enough[np.lexsort((-shared[enough], i[enough]))]
+        row = i[enough]
+        enough = enough[np.arange(len(row)) - np.searchsorted(row, row) < best]
+    return i[enough], j[enough]
 
 
-def neighbour_pairs(ordered: DataFrame, reach: int, percent: int) -> DataFrame:
-    """Candidate pairs ``a`` < ``b``: documents at most ``reach`` places apart in the same region whose
-    ``root`` differs. The last rows of a batch are kept for the next one."""
+def candidate_pairs(ordered: DataFrame, percent: int, partners: Callable, keep: Callable, best: int | None) -> DataFrame:
+    """Candidate pairs ``a`` < ``b`` of rows whose ``root`` differs. ``partners(table, old)`` names the rows to compare,
+    the first ``old`` ones being those that ``keep(table)`` left of earlier batches."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
         for batch in batches:
+            if not batch.num_rows:
+                continue
             table = pa.Table.from_batches([batch] if kept is None else [kept, batch]).combine_chunks()
-            old, n = 0 if kept is None else kept.num_rows, table.num_rows
-            region, root = table["region"].to_numpy(), table["root"].combine_chunks().dictionary_encode().indices.to_numpy() if n else None
-            rest = np.frombuffer(b"".join(table["rest"].to_pylist()), np.uint8).reshape(n, N_HASHES)
-            keys, pairs = np.array(table["set_key"].to_pylist(), dtype=object), [np.zeros((2, 0), np.int64)]
-            for lag in range(1, min(reach + 1, n)):
-                i = np.flatnonzero((region[lag:] == region[:-lag]) & (root[lag:] != root[:-lag]))
-                i = i[i + lag >= old]
-                pairs.append(alike(rest, i, i + lag, percent))
-            a, b = keys[np.hstack(pairs)]
+            root = table["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+            rest = np.frombuffer(b"".join(table["rest"].to_pylist()), np.uint8).reshape(-1, N_HASHES)
+            i, j = partners(table, 0 if kept is None else kept.num_rows)
+            apart = root[i] != root[j]
+            i, j = best_pairs(rest, i[apart], j[apart], percent, best)
+            keys = np.array(table["set_key"].to_pylist(), dtype=object)
+            a, b = keys[i], keys[j]
             yield pa.RecordBatch.from_arrays([pa.array(np.where(a < b, a, b), pa.binary()), pa.array(np.where(a < b, b, a), pa.binary())], ["a", "b"])
-            kept = (table.slice(max(0, n - reach)).to_batches() or [None])[0]
+            kept = (keep(table).to_batches() or [None])[0]
 
-    return ordered.select("region", "rest", "set_key", "root").mapInArrow(compare, "a binary, b binary").distinct()
+    return ordered.mapInArrow(compare, "a binary, b binary").distinct()
+
+
+def neighbour_pairs(ordered: DataFrame, reach: int, percent: int, best: int | None = None) -> DataFrame:
+    """Candidate pairs of documents at most ``reach`` places apart in the same region."""
+
+    def partners(table: pa.Table, old: int) -> tuple[np.ndarray, np.ndarray]:
+        region, later, earlier = table["region"].to_numpy(), [], []
+        for lag in range(1, min(reach + 1, len(region))):
+            i = np.flatnonzero(region[lag:] == region[:-lag])
+            i = i[i + lag >= old]
+            later.append(i + lag)
+            earlier.append(i)
+        none = np.zeros(0, np.int64)
+        return np.concatenate([none, *later]), np.concatenate([none, *earlier])
+
+    ordered = ordered.select("region", "rest", "set_key", "root")
+    return candidate_pairs(ordered, percent, partners, lambda table: table.slice(max(0, table.num_rows - reach)), best)
+
+
+def centre_pairs(rows: DataFrame, percent: int, best: int) -> DataFrame:
+    """Candidate pairs of each document with the ``CENTRES`` documents of its region that have the largest ``degree``.
+
+    A region is dealt out in parts of about ``PART_ROWS`` documents, each with all centres ahead of them.
+    """
+    ranked = Window.partitionBy("region").orderBy(F.desc("degree"), "set_key")
+    centres = rows.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= CENTRES)
+    parts = F.floor(F.col("n") / PART_ROWS)
+    centres = centres.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts)))
+    others = rows.withColumn("place", F.lit(CENTRES + 1)).withColumn("part", F.pmod(F.xxhash64("set_key"), parts + 1))
+    columns = ["region", "part", "place", F.col("short").alias("rest"), "set_key", "root"]
+    ordered = centres.select(columns).union(others.select(columns)).repartition("region", "part").sortWithinPartitions("region", "part", "place")
+
+    def firsts(table: pa.Table) -> np.ndarray:
+        """The first row of each row's part."""
+        region, part = table["region"].to_numpy(), table["part"].to_numpy()
+        new = np.flatnonzero(np.concatenate([[True], (region[1:] != region[:-1]) | (part[1:] != part[:-1])]))
+        return np.repeat(new, np.diff(np.append(new, len(region))))
+
+    def partners(table: pa.Table, old: int) -> tuple[np.ndarray, np.ndarray]:
+        first, centre = firsts(table), table["place"].to_numpy() <= CENTRES
+        row = np.flatnonzero(~centre)
+        row = row[row >= old]
+        pairs = [np.stack([row, at])[:, (at < row) & centre[at]] for at in (first[row] + k for k in range(CENTRES))]
+        return tuple(np.hstack(pairs))
+
+    def keep(table: pa.Table) -> pa.Table:
+        last = table.slice(int(firsts(table)[-1]), CENTRES)
+        return last.filter(pc.less_equal(last["place"], CENTRES)).combine_chunks()
+
+    return candidate_pairs(ordered, percent, partners, keep, best)
 
 
 def in_order(rows: DataFrame, turn: int, whole_regions: bool = False) -> DataFrame:
@@ -207,22 +269,23 @@ def near_duplicates(
     places = classes.select("set_key", F.posexplode("regions").alias("tree", "region"))
     shared = work.save(places.groupBy("region").agg(F.count("*").alias("n")).where("n > 1"), "shared")
     places = work.save(places.join(shared, "region"), "places")
+    # Documents that share no region with others have no candidates: their texts are left out from here on.
+    short = places.groupBy("set_key").agg(F.sum("n").alias("degree")).join(classes, "set_key")
+    members = docs.join(short, docs["id"].eqNullSafe(short["id"]) & (docs["text_key"] == short["text_key"]))
+    texts = work.save(members.select("set_key", "text").dropDuplicates(["set_key"]), "texts")
+    short = work.save(short.select("set_key", "degree", "short", "bins"), "short")
 
     tried: list[DataFrame] = []
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         for earlier in tried:
             pairs = pairs.join(earlier, ["a", "b"], "left_anti")
-        pairs = work.save(likely_pairs(pairs, classes, percent), f"pairs-{name}")
+        pairs = work.save(likely_pairs(pairs, short, percent), f"pairs-{name}")
         tried.append(pairs)
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-        members = classes.join(ends, "set_key").select("set_key", "id", "text_key")
-        found = docs.join(members, docs["id"].eqNullSafe(members["id"]) & (docs["text_key"] == members["text_key"]))
-        texts = work.save(found.select("set_key", "text").dropDuplicates(["set_key"]), f"texts-{name}")
         return work.save(confirm_pairs(pairs, texts, words, percent), f"links-{name}")
 
-    short = classes.select("set_key", "short")
-    rows = places.where(F.col("tree") < FIRST_TREES).withColumn("root", F.col("set_key")).join(short, "set_key")
+    signed = short.drop("bins")
+    rows = places.where(F.col("tree") < FIRST_TREES).withColumn("root", F.col("set_key")).join(signed, "set_key")
     roots = connected_components(confirmed(neighbour_pairs(in_order(rows, 0), 1, percent), "first"), work, "first")
     turn = 0
     while True:
@@ -232,11 +295,12 @@ def near_duplicates(
         places = work.save(places.join(mixed, "region", "left_semi"), f"places-{turn}")
         if places.isEmpty():
             break
-        rows = with_roots(places, roots).join(short, "set_key")
-        if turn == 0:  # The next neighbours take most strays into their groups, so that few are left to look further.
-            pairs = neighbour_pairs(in_order(rows, 0), 1, percent)
+        rows = with_roots(places, roots).join(signed, "set_key")
+        large = rows.where(F.col("n") > full_region)
+        if turn == 0:  # The nearest centre takes most strays into their groups, so that few are left to look further.
+            pairs = neighbour_pairs(in_order(rows, 0), 1, percent).union(centre_pairs(large, percent, 1)).distinct()
         else:
-            pairs = neighbour_pairs(in_order(rows.where(F.col("n") > full_region), turn * TREE_DEPTH), REACH, percent)
+            pairs = neighbour_pairs(in_order(large, turn * TREE_DEPTH), REACH, percent, BEST).union(centre_pairs(large, percent, BEST * turn)).distinct()
         if turn == 1:
             small = in_order(rows.where(F.col("n") <= full_region), 0, whole_regions=True)
             pairs = pairs.union(neighbour_pairs(small, full_region, percent)).distinct()
