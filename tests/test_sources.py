@@ -32,6 +32,19 @@ def test_a_discovered_table_reads_each_file_by_its_header(spark, tmp_path):
     assert not spark.catalog.tableExists("found_posts")
 
 
+def test_types_of_many_small_snapshots_are_found_in_few_tasks(spark, tmp_path):
+    for i in range(300):
+        write(tmp_path / f"snapshot={i}" / "x.csv", f'title,score,none,blank,\n"two\nlines, ""{i}""",{i},,"",1\n')
+    context = spark.sparkContext
+    context.setJobGroup("many-snapshots", "types of many small snapshots")
+    report = discover_schema(spark, str(tmp_path), "many_posts").collect()
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("many-snapshots") for stage in tracker.getJobInfo(job).stageIds]
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert {row["column"]: row["current_type"] for row in report} == {"title": "string", "score": "int", "none": "string", "blank": "string", "_c4": "int"}
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= 4 * context.defaultParallelism
+
+
 def test_records_of_the_wrong_kind_are_rejected(spark, tmp_path):
     good = [{"post_id": 1, "title": "a", "score": -3, "created_utc": 5, "is_video": False, "fetched_at": "2026-04-01T00:00:00.000000Z"}, {"post_id": 2, "more": [1]}]
     bad = [json.dumps(one) for one in ({"title": 5}, {"title": {"a": 1}}, {"score": "7"}, {"score": 1.5}, {"is_video": "true"}, {"fetched_at": "soon"}, [1], "text")] + ['{"title": "cut']
