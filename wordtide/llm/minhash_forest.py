@@ -185,7 +185,7 @@ def centre_pairs(rows: DataFrame, percent: int, best: int) -> DataFrame:
         first, centre = firsts(table), table["place"].to_numpy() <= CENTRES
         row = np.flatnonzero(~centre)
         row = row[row >= old]
-        pairs = [np.stack([row, at])[:, (at < row) & centre[at]] for at in (first[row] + k for k in range(CENTRES))]
+        pairs = [np.stack([row, at])[:, centre[at]] for at in (np.minimum(first[row] + k, row) for k in range(CENTRES))]
         return tuple(np.hstack(pairs))
 
     def keep(table: pa.Table) -> pa.Table:
