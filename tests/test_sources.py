@@ -54,3 +54,11 @@ def test_records_of_the_wrong_kind_are_rejected(spark, tmp_path):
     assert set(rows) == {1, 2} and rows[1]["title"] == "a" and rows[1]["created_utc"] == 5.0 and rows[1]["fetched_at"].year == 2026
     assert sorted(row["value"] for row in spark.read.text(f"{tmp_path}/rejects").collect()) == sorted(bad)
     assert scan_submissions(spark, f"{tmp_path}/in.json")[0].columns == spark.read.parquet(f"{tmp_path}/rows").columns
+
+
+def test_landed_lines_are_parsed_once(spark, tmp_path):
+    write(tmp_path / "in.json", '{"post_id": 1}\n')
+    for frame in scan_submissions(spark, f"{tmp_path}/in.json"):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString().lower()
+        assert sum("parsejson" in step or "parse_json" in step for step in plan.splitlines()) == 1
+        assert not any("filter" in step and "json" in step for step in plan.splitlines())

@@ -34,7 +34,9 @@ def scan_submissions(spark: SparkSession, path: str, streaming: bool = False) ->
             fit.append(field_kind_ok(F.col("_v"), f.name, kind))
         fields.append(value.alias(f.name))
     fits = F.coalesce(reduce(lambda a, b: a & b, fit), F.lit(False))
-    return lines.where(fits).select(fields), lines.where(~fits).select(F.col("value").alias("record"))
+    # Filters are not moved below a generator, where each of their conditions would parse the line again.
+    checked = lines.select("value", "_v", F.explode(F.array(fits)).alias("_fits"))
+    return checked.where("_fits").select(fields), checked.where(~F.col("_fits")).select(F.col("value").alias("record"))
 
 
 def land_submissions(spark: SparkSession, path: str, rows_dir: str, rejects_dir: str) -> None:
