@@ -19,11 +19,13 @@ from wordtide.schemas import POST, POST_FIELDS, POST_TOPIC
 def topic_messages(messages: DataFrame, topic: str = POST_TOPIC) -> DataFrame:
     """Messages of one topic, one row per distinct (partition, offset).
 
-    Replays are exact copies, so a hash ``distinct`` over the row removes them.
+    Replays are exact copies, so a hash ``distinct`` over the row removes them. Rows are dealt by
+    position first, so that no task holds the messages of a whole input file.
     """
     return (
         messages.where(F.col("topic") == topic)
         .select("topic", "partition", "offset", "arrival_ts", "value")
+        .repartition("partition", "offset")
         .distinct()
     )
 
