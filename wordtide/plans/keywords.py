@@ -89,8 +89,12 @@ def community_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 def keyword_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per keyword: distinct posts using it and total occurrences (latest state of each post)."""
     posts = _latest(spark, tables_dir, "title", "selftext")
-    per_post = kw.count_words(_kept_words(posts, _stop_lists(spark, tables_dir), "post_id"), "post_id")
-    return per_post.groupBy("word").agg(F.count("*").alias("posts"), F.sum("count").alias("occurrences"))
+    words = posts.select(F.sort_array(cleaned_words("title", "selftext")).alias("w"))
+    # In sorted order a post's first use of a word follows another word, so tasks keep counts by word only.
+    pairs = F.arrays_zip(F.col("w").alias("word"), F.concat(F.array(F.lit("")), "w").alias("before"))
+    uses = words.select(F.inline(pairs)).toDF("word", "before").where(F.col("word").isNotNull())
+    kept = kw.drop_stop_words(uses, _stop_lists(spark, tables_dir))
+    return kept.groupBy("word").agg(F.count_if(F.col("word") != F.col("before")).alias("posts"), F.count("*").alias("occurrences"))
 
 
 def keyword_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
