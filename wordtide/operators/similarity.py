@@ -43,14 +43,14 @@ def jaccard_pairs_prefix(sets: DataFrame, threshold: float) -> DataFrame:
 def shingle_rows(df: DataFrame, key: str, words: str, k: int = 3) -> DataFrame:
     """Distinct ``(key, item)`` rows: the runs of ``k`` consecutive words of each array.
 
-    Positions are exploded first and each run is read by index, so the work
-    per row is constant (building runs inside an array lambda re-copies the
-    array per element).
+    Keys are unique, so repeats are dropped within each array and no task keeps
+    the runs of all its rows. The array is zipped with itself moved by one word
+    at a time, which takes the same work per word however long it is.
     """
-    n = F.size(words)
-    idx = df.where(n >= k).select(key, words, F.explode(F.sequence(F.lit(0), n - k)).alias("_i"))
-    run = F.concat_ws(" ", *[F.element_at(words, F.col("_i") + j + 1) for j in range(k)])
-    return idx.select(F.col(key).alias("key"), run.alias("item")).distinct()
+    n = F.size(words) - (k - 1)
+    moved = df.where(n >= 1).select(key, F.arrays_zip(*[F.slice(words, F.lit(j + 1), n).alias(f"w{j}") for j in range(k)]).alias("_z"))
+    runs = F.transform("_z", lambda z: F.concat_ws(" ", *[z[f"w{j}"] for j in range(k)]))
+    return moved.select(F.col(key).alias("key"), F.explode(F.array_distinct(runs)).alias("item"))
 
 
 def minhash_candidates(items: DataFrame, bands: int = 12, rows: int = 4) -> DataFrame:
