@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +40,14 @@ FIRST_TREES = 4
 REACH = 16
 CENTRES = 16
 PART_ROWS = 4096
+NEAR_ROWS = 1 << 16
 BEST = 3
 N_BINS = 256
 # Similar sets fall this many standard deviations short of their expected matches once in over 100,000 cases.
 DEVIATIONS = 4.4
 
+PAIRS = "a binary, b binary, near long"
+PAIR_COLUMNS = ["a", "b", "near"]
 MULTIPLIERS = mix(np.arange(1, N_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -123,8 +127,8 @@ def best_pairs(rest: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int, bes
 
 
 def candidate_pairs(ordered: DataFrame, percent: int, partners: Callable, keep: Callable, best: int | None) -> DataFrame:
-    """Candidate pairs ``a`` < ``b`` of rows whose ``root`` differs. ``partners(table, old)`` names the rows to compare,
-    the first ``old`` ones being those that ``keep(table)`` left of earlier batches."""
+    """Candidate pairs ``a`` < ``b`` of rows whose ``root`` differs, repeats included. ``partners(table, old)`` names
+    the rows to compare, the first ``old`` ones being those that ``keep(table)`` left of earlier batches."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
@@ -139,10 +143,11 @@ def candidate_pairs(ordered: DataFrame, percent: int, partners: Callable, keep:
             i, j = best_pairs(rest, i[apart], j[apart], percent, best)
             keys = np.array(table["set_key"].to_pylist(), dtype=object)
             a, b = keys[i], keys[j]
-            yield pa.RecordBatch.from_arrays([pa.array(np.where(a < b, a, b), pa.binary()), pa.array(np.where(a < b, b, a), pa.binary())], ["a", "b"])
+            near = pa.array(table["near"].to_numpy()[i])
+            yield pa.RecordBatch.from_arrays([pa.array(np.where(a < b, a, b), pa.binary()), pa.array(np.where(a < b, b, a), pa.binary()), near], PAIR_COLUMNS)
             kept = (keep(table).to_batches() or [None])[0]
 
-    return ordered.mapInArrow(compare, "a binary, b binary").distinct()
+    return ordered.mapInArrow(compare, PAIRS)
 
 
 def neighbour_pairs(ordered: DataFrame, reach: int, percent: int, best: int | None = None) -> DataFrame:
@@ -158,7 +163,6 @@ def neighbour_pairs(ordered: DataFrame, reach: int, percent: int, best: int | No
         none = np.zeros(0, np.int64)
         return np.concatenate([none, *later]), np.concatenate([none, *earlier])
 
-    ordered = ordered.select("region", "rest", "set_key", "root")
     return candidate_pairs(ordered, percent, partners, lambda table: table.slice(max(0, table.num_rows - reach)), best)
 
 
@@ -172,7 +176,7 @@ def centre_pairs(rows: DataFrame, percent: int, best: int) -> DataFrame:
     parts = F.floor(F.col("n") / PART_ROWS)
     centres = centres.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts)))
     others = rows.withColumn("place", F.lit(CENTRES + 1)).withColumn("part", F.pmod(F.xxhash64("set_key"), parts + 1))
-    columns = ["region", "part", "place", F.col("short").alias("rest"), "set_key", "root"]
+    columns = ["region", "part", "place", F.col("short").alias("rest"), "set_key", "root", F.xxhash64("region", "part").alias("near")]
     ordered = centres.select(columns).union(others.select(columns)).repartition("region", "part").sortWithinPartitions("region", "part", "place")
 
     def firsts(table: pa.Table) -> np.ndarray:
@@ -197,9 +201,13 @@ def centre_pairs(rows: DataFrame, percent: int, best: int) -> DataFrame:
 
 def in_order(rows: DataFrame, turn: int, whole_regions: bool = False) -> DataFrame:
     """Rows by region, then by the values of their ``short`` signatures from the tree's own on, and
-    ``turn`` further. Range partitioning deals out a region of any size; ``whole_regions`` keeps each in one part."""
+    ``turn`` further. Range partitioning deals out a region of any size; ``whole_regions`` keeps each in one part.
+    ``near`` is the same for a region's rows, or for consecutive ones of a very large region."""
     at = ((F.col("tree") + 1) * TREE_DEPTH + turn) % N_HASHES
-    rows = rows.select("region", F.concat(F.col("short").substr(at + 1, F.lit(N_HASHES)), F.col("short").substr(F.lit(1), at)).alias("rest"), "set_key", "root")
+    rest = F.concat(F.col("short").substr(at + 1, F.lit(N_HASHES)), F.col("short").substr(F.lit(1), at))
+    rows = rows.select("region", rest.alias("rest"), "set_key", "root", "n")
+    near = F.xxhash64("region", F.when(F.col("n") > NEAR_ROWS, F.col("rest").substr(1, 1)))
+    rows = rows.select("region", "rest", "set_key", "root", near.alias("near"))
     order = ["region", "rest", "set_key"]
     return (rows.repartition("region") if whole_regions else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
 
@@ -217,11 +225,11 @@ def likely_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFram
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8).reshape(-1, N_BINS) for name in ("bins_a", "bins_b"))
             shared, filled = ((a == b) & (a > 0)).sum(axis=1), ((a | b) > 0).sum(axis=1)
-            yield batch.select(["a", "b"]).filter(pa.array(shared >= least_shared(filled, percent)))
+            yield batch.select(PAIR_COLUMNS).filter(pa.array(shared >= least_shared(filled, percent)))
 
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("set_key").alias(side), F.col("bins").alias(f"bins_{side}")), side)
-    return pairs.select("a", "b", "bins_a", "bins_b").mapInArrow(compare, "a binary, b binary")
+    return pairs.select(*PAIR_COLUMNS, "bins_a", "bins_b").mapInArrow(compare, PAIRS)
 
 
 def confirm_pairs(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -239,11 +247,11 @@ def confirm_pairs(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> D
                 both = np.sort(np.concatenate([a, b]))
                 common = int((both[1:] == both[:-1]).sum())
                 keep[i] = 100 * common >= percent * (len(both) - common)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            yield batch.select(PAIR_COLUMNS).filter(pa.array(keep))
 
     left = texts.select(F.col("set_key").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("set_key").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a binary, b binary")
+    return pairs.join(left, "a").join(right, "b").select(*PAIR_COLUMNS, "text_a", "text_b").mapInArrow(confirm, PAIRS)
 
 
 def near_duplicates(
@@ -267,7 +275,7 @@ def near_duplicates(
     classes = sketches.where("set_key is not null").groupBy("set_key").agg(F.min(F.struct("id", "text_key", "regions", "short", "bins")).alias("member"))
     classes = work.save(classes.select("set_key", "member.*"), "classes")
     places = classes.select("set_key", F.posexplode("regions").alias("tree", "region"))
-    shared = work.save(places.groupBy("region").agg(F.count("*").alias("n")).where("n > 1"), "shared")
+    shared = places.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
     places = work.save(places.join(shared, "region"), "places")
     # Documents that share no region with others have no candidates: their texts are left out from here on.
     short = places.groupBy("set_key").agg(F.sum("n").alias("degree")).join(classes, "set_key")
@@ -278,8 +286,9 @@ def near_duplicates(
     tried: list[DataFrame] = []
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        for earlier in tried:
-            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+        pairs = pairs.groupBy("a", "b").agg(F.min("near").alias("near"))
+        if tried:
+            pairs = pairs.join(reduce(DataFrame.union, tried), ["a", "b"], "left_anti")
         pairs = work.save(likely_pairs(pairs, short, percent), f"pairs-{name}")
         tried.append(pairs)
         return work.save(confirm_pairs(pairs, texts, words, percent), f"links-{name}")
@@ -291,23 +300,23 @@ def near_duplicates(
     while True:
         # Groups only grow, so a region within one group needs no further look.
         rooted = with_roots(places, roots)
-        mixed = work.save(rooted.groupBy("region").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed").select("region"), f"mixed-{turn}")
+        mixed = rooted.groupBy("region").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed").select("region")
         places = work.save(places.join(mixed, "region", "left_semi"), f"places-{turn}")
         if places.isEmpty():
             break
         rows = with_roots(places, roots).join(signed, "set_key")
         large = rows.where(F.col("n") > full_region)
         if turn == 0:  # The nearest centre takes most strays into their groups, so that few are left to look further.
-            pairs = neighbour_pairs(in_order(rows, 0), 1, percent).union(centre_pairs(large, percent, 1)).distinct()
+            pairs = neighbour_pairs(in_order(rows, 0), 1, percent).union(centre_pairs(large, percent, 1))
         else:
-            pairs = neighbour_pairs(in_order(large, turn * TREE_DEPTH), REACH, percent, BEST).union(centre_pairs(large, percent, BEST * turn)).distinct()
+            pairs = neighbour_pairs(in_order(large, turn * TREE_DEPTH), REACH, percent, BEST).union(centre_pairs(large, percent, BEST * turn))
         if turn == 1:
             small = in_order(rows.where(F.col("n") <= full_region), 0, whole_regions=True)
-            pairs = pairs.union(neighbour_pairs(small, full_region, percent)).distinct()
+            pairs = pairs.union(neighbour_pairs(small, full_region, percent))
             places = places.where(F.col("n") > full_region)
         links = confirmed(pairs, f"apart-{turn}")
         if not links.isEmpty():
-            roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links), work, f"apart-{turn}")
+            roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links.select("a", "b")), work, f"apart-{turn}")
         elif turn:
             break
         turn += 1
