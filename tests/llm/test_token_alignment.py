@@ -5,11 +5,12 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from wordtide.llm.token_alignment import align_tokens, compose
+from wordtide.llm.token_alignment import Aligner, align_tokens, compose
 from wordtide.llm.tokens import read_vocabulary
 
 
@@ -86,3 +87,12 @@ def test_fragments_compose_in_any_grouping():
                 assert compose(compose(a, b), c) == compose(a, compose(b, c))
         assert compose(parts[i], "|") == compose("|", parts[i]) == parts[i]
     assert compose("1|", "2|5;3|") == "1,2|5;3|"
+
+
+def test_no_words_are_kept_after_the_last_text(models):
+    own = Aligner(*models)
+    texts = pa.array([" red kites", " red"])
+    columns = {"doc": [0, 1], "id": [0, 1], "part": [0, 0], "whole": [True, True], "low": [0, 0], "high": [10, 4], "text": texts}
+    blocks = list(own.align_all(iter([pa.RecordBatch.from_pydict(columns)])))
+    assert [row["n_a"] > 0 for block in blocks for row in block.column("stretches")[0].as_py()] == [True, True]
+    assert not own.encoder.known and not own.piece_encoder.known

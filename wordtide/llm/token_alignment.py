@@ -32,6 +32,7 @@ from wordtide.llm.words import small_batches, text_bytes
 RANGE_BYTES = 64 << 10
 BLOCK_BYTES = 1 << 20
 COMPOSED = 8
+CACHED_WORDS = 100_000
 
 NUMBERS = ("n_a", "n_b", "n_groups", "n_links")
 STRETCH = "doc long, id long, part long, whole boolean, low long, high long, text string"
@@ -91,6 +92,7 @@ class Aligner:
     def __init__(self, vocabulary: str, model: bytes):
         self.encoder = text_encoder(vocabulary, plain=True)
         self.piece_encoder = PieceEncoder(model)
+        self.encoder.cached_parts = self.piece_encoder.cached_parts = CACHED_WORDS
         self.pieces = self.piece_encoder.model
         letters, tokens = bytes_of_letters(), self.encoder.tokenizer.get_vocab()
         spelled = [b""] * (max(tokens.values()) + 1)
@@ -184,6 +186,14 @@ class Aligner:
             [one(pairs.dictionary), one(times), pa.array([links.astype(width).tobytes()], pa.binary()), one(rows)], ["pairs", "times", "places", "stretches"]
         )
 
+    def align_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks of all batches. The process lives on after them, but the words it knows don't: later steps need the memory."""
+        for batch in small_batches(batches, "text", BLOCK_BYTES):
+            yield self.align(batch)
+        self.encoder.forget()
+        self.piece_encoder.forget()
+        pa.default_memory_pool().release_unused()
+
     def write_groups(self, closed: list[tuple[np.ndarray, np.ndarray]], n_groups: int) -> tuple[memoryview, np.ndarray]:
         """All closed groups as text, and where each begins in it."""
         (a, group_a), (b, group_b) = closed
@@ -235,9 +245,7 @@ def align_texts(docs: DataFrame, vocabulary: str, model: bytes, range_bytes: int
                     yield pa.RecordBatch.from_pylist([row | stretch], batch.schema)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = aligner(vocabulary, model)
-        for batch in small_batches(batches, "text", BLOCK_BYTES):
-            yield own.align(batch)
+        yield from aligner(vocabulary, model).align_all(batches)
 
     size = F.octet_length("text")
     rows = docs.select(F.monotonically_increasing_id().alias("doc"), "id", F.when(size > 0, F.concat(F.lit(" "), "text")).alias("text"))

@@ -66,6 +66,8 @@ def part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class PartEncoder:
     """Ids of text columns from those of their distinct parts, which are kept between calls."""
 
+    cached_parts = CACHED_PARTS
+
     def __init__(self, dtype: str):
         self.dtype = np.dtype(dtype)
         self.forget()
@@ -98,7 +100,7 @@ class PartEncoder:
         bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
         parts = pa.Array.from_buffers(pa.large_string(), len(starts), [None, bounds, pa.py_buffer(data)]).dictionary_encode()
         distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > CACHED_PARTS:
+        if len(self.known) > self.cached_parts:
             self.forget()
         new = [part for part in distinct if part not in self.known]
         if new:
